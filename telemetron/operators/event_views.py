@@ -11,7 +11,12 @@ from telemetron.operators.quantiles import exact_quantiles
 
 
 def _v(path: str, dtype: str):
-    return F.try_variant_get(F.try_parse_json(F.col("payload")), path, dtype)
+    """A field of the event: from the parsed ``v`` column when present, else from ``payload``."""
+    return F.try_variant_get(F.coalesce(F.col("v"), F.try_parse_json(F.col("payload"))), path, dtype)
+
+
+def _parsed(docs: DataFrame) -> DataFrame:
+    return docs if "v" in docs.columns else docs.withColumn("v", F.try_parse_json(F.col("payload")))
 
 
 def event_counts_by_minute(docs: DataFrame) -> DataFrame:
@@ -23,6 +28,7 @@ def event_counts_by_minute(docs: DataFrame) -> DataFrame:
 
 def executor_lifetimes(docs: DataFrame) -> DataFrame:
     """Host, add and remove times, removal reason and lifetime of every executor."""
+    docs = _parsed(docs)
     events = docs.where(F.col("name").isin("executorAdded", "executorRemoved"))
     added = F.col("name") == "executorAdded"
     removed = F.col("name") == "executorRemoved"
@@ -40,6 +46,7 @@ def executor_lifetimes(docs: DataFrame) -> DataFrame:
 
 def task_durations_by_executor(docs: DataFrame) -> DataFrame:
     """Finished tasks per application, executor and host: counts, failures, wall-clock ms."""
+    docs = _parsed(docs)
     tasks = docs.where(F.col("name") == "taskEnd").select(
         "applicationId", "executorId", "hostName",
         (_v("$['Task Info']['Finish Time']", "bigint") - _v("$['Task Info']['Launch Time']", "bigint"))
@@ -57,6 +64,7 @@ def task_durations_by_executor(docs: DataFrame) -> DataFrame:
 
 def job_outcomes(docs: DataFrame) -> DataFrame:
     """Every job with its submission and completion times, result and duration."""
+    docs = _parsed(docs)
     jobs = docs.where(F.col("name").isin("jobStart", "jobEnd")).select(
         "applicationId", "name", "seq", "timestamp", _v("$['Job ID']", "bigint").alias("job_id"),
         _v("$['Job Result'].Result", "string").alias("result"))
@@ -71,6 +79,7 @@ def job_outcomes(docs: DataFrame) -> DataFrame:
 
 def failed_task_reasons(docs: DataFrame) -> DataFrame:
     """Failed and killed tasks per application, failure reason and exception class."""
+    docs = _parsed(docs)
     failures = docs.where(F.col("name") == "taskEnd").select(
         "applicationId", "executorId", _v("$['Task End Reason'].Reason", "string").alias("reason"),
         _v("$['Task End Reason']['Class Name']", "string").alias("class_name"))

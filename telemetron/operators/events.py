@@ -164,12 +164,15 @@ DOCUMENT_COLUMNS = ("timestamp", "hostName", "applicationName", "applicationId",
 EVENT_DOC_TYPE = "spark_event"
 
 
-def event_documents(events: DataFrame, context: DataFrame) -> DataFrame:
-    """Every kept event as a uniform document: envelope, label and the event as payload."""
+def event_documents(events: DataFrame, context: DataFrame, keep_parsed: bool = False) -> DataFrame:
+    """Every kept event as a uniform document: envelope, label and the event as payload.
+
+    ``keep_parsed`` also returns ``v``, the parsed event, for views that read its fields.
+    """
     routed = drop_event_properties(route_events(events, context))
     return routed.select(F.col("time").alias("timestamp"), "hostName", "applicationName", "applicationId",
                          "executorId", F.lit(EVENT_DOC_TYPE).alias("doc_type"), F.col("label").alias("name"),
-                         "seq", "payload")
+                         "seq", "payload", *(["v"] if keep_parsed else []))
 
 
 def format_timestamps(routed: DataFrame, compat: bool = False, session_zone: str = "UTC") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +47,13 @@ def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "val
     """
     keys = list(keys)
     scaled = F.col(value) / F.lit(scale)
+    # Moments and three radix levels all read these rows: keep the narrow columns once
+    # (spilling to disk as needed) instead of recomputing the de-duplication per pass.
+    values = values.select(*keys, value, "ts").persist(StorageLevel.MEMORY_AND_DISK)
     if decay == 0:
         moments = values.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("count"), F.min(scaled).alias("min"), F.max(scaled).alias("max"),
             F.avg(scaled).alias("mean"), F.stddev_pop(scaled).alias("stddev"))
-        quantiles = exact_quantiles(values, keys, value, stats=moments)
     else:
         weighted = values.withColumn("_w", decay_weight(F.col("ts"), as_of, decay))
         first = weighted.groupBy(*keys).agg(
@@ -60,7 +63,12 @@ def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "val
                   .groupBy(*keys).agg(F.sqrt(F.sum(F.col("_w") * (scaled - F.col("mean")) ** 2)
                                              / F.sum("_w")).alias("stddev")))
         moments = first.join(spread, keys)
-        quantiles = weighted_quantiles(weighted, keys, value, "_w", stats=first)
+    # The moments feed the output, the quantile targets and the size check: keep them too.
+    moments = moments.persist(StorageLevel.MEMORY_AND_DISK)
+    if decay == 0:
+        quantiles = exact_quantiles(values, keys, value, stats=moments)
+    else:
+        quantiles = weighted_quantiles(weighted, keys, value, "_w", stats=moments)
     quantiles = quantiles.select(*keys, *[(F.col(c) / F.lit(scale)).alias(c) for c in QUANTILE_COLUMNS])
     return moments.join(quantiles, keys).select(*keys, "count", *DISTRIBUTION_COLUMNS)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ REPORT_QUANTILES: tuple[tuple[str, int], ...] = (
 
 #: Right shifts of the three slices; the last level is the value itself.
 SLICE_SHIFTS = (42, 20, 0)
+#: Groups up to this many values are ranked by one window sort (bounded per task);
+#: larger groups take the radix levels.
+DIRECT_MAX_ROWS = 1_000_000
 
 
 def _slice(value: str, shift: int) -> Column:
@@ -70,6 +74,43 @@ def select_ranks(values: DataFrame, keys: Sequence[str], value: str, targets: Da
     return chosen.select(*keys, "q", F.col(parent[-1]).alias(value))
 
 
+def select_ranks_direct(values: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
+                        weight: str | None = None) -> DataFrame:
+    """:func:`select_ranks` for groups small enough to sort in one task.
+
+    The preceding weight of every row comes from one window sort per group; each target
+    then takes the largest value whose preceding weight is within it.
+    """
+    keys = list(keys)
+    w = F.col(weight) if weight else F.lit(1.0)
+    order = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.select(*keys, value, F.coalesce(F.sum(w).over(order), F.lit(0.0)).alias("_before"))
+    wanted = targets.select(*keys, "q", F.col("target").cast("double").alias("_t"))
+    return (ranked.join(wanted, keys).where(F.col("_before") <= F.col("_t"))
+            .groupBy(*keys, "q").agg(F.max(value).alias(value)))
+
+
+def select_ranks_sized(values: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
+                       counts: DataFrame, weight: str | None = None,
+                       direct_max_rows: int = DIRECT_MAX_ROWS) -> DataFrame:
+    """Rank selection choosing the strategy by group size.
+
+    ``counts`` gives ``keys, count``.  The largest count is checked first (one small
+    aggregate): when every group fits ``direct_max_rows``, one window sort does it; else
+    the groups above the bound go through the radix levels and the rest stay direct.
+    """
+    keys = list(keys)
+    largest = counts.agg(F.max("count")).first()[0] or 0
+    if largest <= direct_max_rows:
+        return select_ranks_direct(values, keys, value, targets, weight)
+    big = counts.where(F.col("count") > direct_max_rows).select(*keys)
+    big_values = values.join(big, keys, "left_semi")
+    small_values = values.join(big, keys, "left_anti")
+    return (select_ranks(big_values, keys, value, targets.join(big, keys, "left_semi"), weight)
+            .unionByName(select_ranks_direct(small_values, keys, value,
+                                             targets.join(big, keys, "left_anti"), weight)))
+
+
 def quantile_targets(stats: DataFrame, keys: Sequence[str], quantiles=REPORT_QUANTILES,
                      count: str = "count", total_weight: str | None = None) -> DataFrame:
     """Target rows for :func:`select_ranks`: exact index targets, or ``q * total`` weights."""
@@ -98,10 +139,12 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, quantile
     ``stats`` may supply ``keys, count`` already computed with other statistics.
     """
     keys = list(keys)
+    values = values.select(*keys, value).persist(StorageLevel.MEMORY_AND_DISK)
     if stats is None:
         stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     targets = quantile_targets(stats, keys, quantiles)
-    return pivot_quantiles(select_ranks(values, keys, value, targets), keys, value, quantiles)
+    selected = select_ranks_sized(values, keys, value, targets, stats.select(*keys, "count"))
+    return pivot_quantiles(selected, keys, value, quantiles)
 
 
 def weighted_quantiles(values: DataFrame, keys: Sequence[str], value: str, weight: str,
@@ -112,6 +155,7 @@ def weighted_quantiles(values: DataFrame, keys: Sequence[str], value: str, weigh
     """
     keys = list(keys)
     if stats is None:
-        stats = values.groupBy(*keys).agg(F.sum(weight).alias("_W"))
+        stats = values.groupBy(*keys).agg(F.sum(weight).alias("_W"), F.count(F.lit(1)).alias("count"))
     targets = quantile_targets(stats, keys, quantiles, total_weight="_W")
-    return pivot_quantiles(select_ranks(values, keys, value, targets, weight), keys, value, quantiles)
+    selected = select_ranks_sized(values, keys, value, targets, stats.select(*keys, "count"), weight)
+    return pivot_quantiles(selected, keys, value, quantiles)

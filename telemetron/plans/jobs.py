@@ -209,7 +209,7 @@ def late_metric_updates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- event logs
 
 def _events(spark, folder):
-    return el.parsed_events(tb.event_log_lines(spark, folder))
+    return el.parsed_events(tb.event_log_lines(spark, folder), persist=True)
 
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,24 +278,34 @@ def event_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ev.event_documents(events, ev.build_app_context(events))
 
 
+def _parsed_documents(spark, folder):
+    events = _events(spark, folder)
+    return ev.event_documents(events, ev.build_app_context(events), keep_parsed=True)
+
+
 def event_counts_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Event documents per application, label and UTC minute."""
     return vw.event_counts_by_minute(event_documents(spark, folder))
 
 
 def executor_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    return vw.executor_lifetimes(event_documents(spark, folder))
+    """Host, lifetime and removal reason of every executor of every logged application."""
+    return vw.executor_lifetimes(_parsed_documents(spark, folder))
 
 
 def task_durations_by_executor(spark: SparkSession, folder: str) -> DataFrame:
-    return vw.task_durations_by_executor(event_documents(spark, folder))
+    """Finished-task counts, failures and durations per executor."""
+    return vw.task_durations_by_executor(_parsed_documents(spark, folder))
 
 
 def job_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return vw.job_outcomes(event_documents(spark, folder))
+    """Every job with its submission, completion, result and duration."""
+    return vw.job_outcomes(_parsed_documents(spark, folder))
 
 
 def failed_task_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    return vw.failed_task_reasons(event_documents(spark, folder))
+    """Failed and killed tasks by application, reason and exception class."""
+    return vw.failed_task_reasons(_parsed_documents(spark, folder))
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:

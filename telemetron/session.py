@@ -24,7 +24,11 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "telemetron", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with :data:`RECOMMENDED_CONF` plus ``conf`` applied."""
+    """Return a session with :data:`RECOMMENDED_CONF` plus ``conf`` applied.
+
+    Memory settings such as ``spark.driver.memory`` only take effect when this call
+    starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

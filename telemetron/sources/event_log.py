@@ -7,6 +7,7 @@ row per line (``path, line_no, line``), as ``spark.read.text`` with the file nam
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +55,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("event_type", event_type_of(F.col("v")))
 
 
-def parsed_events(lines: DataFrame) -> DataFrame:
-    """Readable listener events: ``log_id, seq, event_type, payload`` and the parsed ``v``."""
+def parsed_events(lines: DataFrame, persist: bool = False) -> DataFrame:
+    """Readable listener events: ``log_id, seq, event_type, payload`` and the parsed ``v``.
+
+    ``persist`` keeps the parsed events (spilling to disk) for jobs that read them in
+    several branches -- application context, routing, documents -- so each line is
+    parsed once.
+    """
     parsed = parse_lines(lines)
-    return parsed.where(F.col("event_type").isNotNull()).select(
+    events = parsed.where(F.col("event_type").isNotNull()).select(
         "log_id", "seq", "event_type", F.col("line").alias("payload"), "v")
+    return events.persist(StorageLevel.MEMORY_AND_DISK) if persist else events
 
 
 def read_event_log(lines: DataFrame) -> DataFrame:
