@@ -32,6 +32,21 @@ JOB_SQL = {
     "metric_update_duplicates": "metric_update_duplicates",
     "driver_timing_updates": "driver_timing_updates",
     "read_metric_csv": "read_metric_csv",
+    "read_event_log": "read_event_log",
+    "event_log_rejects": "event_log_rejects",
+    "select_events": "select_events",
+    "build_app_context": "build_app_context",
+    "route_events": "route_events",
+    "route_events_compat": "route_events_compat",
+    "events_with_app_context": "events_with_app_context",
+    "format_timestamps": "format_timestamps",
+    "format_timestamps_compat": "format_timestamps_compat",
+    "stage_time_fallbacks": "stage_time_fallbacks",
+    "event_counts_by_minute": "event_counts_by_minute",
+    "executor_lifetimes": "executor_lifetimes",
+    "job_outcomes": "job_outcomes",
+    "failed_task_reasons": "failed_task_reasons",
+    "task_durations_by_executor": "task_durations_by_executor",
 }
 
 
