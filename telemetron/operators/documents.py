@@ -67,6 +67,24 @@ def metric_documents(report: DataFrame, names: DataFrame, seq: Column | None = N
         metric_payload().alias("payload"), *keep)
 
 
+def metric_documents_with_hosts(report: DataFrame, hosts: DataFrame, seq: Column | None = None,
+                                keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`metric_documents` joining the resolved inventory directly on the name's ids.
+
+    Works for streams too (a stream-static join): ``hosts`` is ``executor_hosts`` output.
+    """
+    app, executor, metric = name_parts(F.col("name"))
+    context = hosts.select(F.col("application_id").alias("applicationId"), F.col("executor_id").alias("executorId"),
+                           F.col("host_name").alias("hostName"), F.col("application_name").alias("applicationName"))
+    with_ids = report.withColumns({"applicationId": app, "executorId": executor, "metric": metric})
+    joined = with_ids.join(context, ["applicationId", "executorId"], "left")
+    return joined.select(
+        F.col("timestamp"), "hostName", "applicationName", "applicationId", "executorId",
+        document_key(F.col("metric")).alias("doc_type"), "name",
+        (seq if seq is not None else F.lit(None)).cast("bigint").alias("seq"),
+        metric_payload().alias("payload"), *keep)
+
+
 def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep: tuple[str, ...] = ()
             ) -> DataFrame:
     """Action line and document line of every document.
