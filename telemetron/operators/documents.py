@@ -15,6 +15,7 @@ from telemetron.functions.jsontext import json_string, json_value_or_string
 from telemetron.functions.names import ENVELOPE_FIELDS, document_key, name_parts
 from telemetron.functions.timefmt import document_timestamp
 from telemetron.operators.events import DOCUMENT_COLUMNS, EVENT_DOC_TYPE
+from telemetron.session import ensure_python_workers_import
 
 #: Report columns and the JSON keys they are written under, in the reporter's order.
 PAYLOAD_KEYS = {
@@ -175,6 +176,7 @@ def field_mappings(bulk: DataFrame) -> DataFrame:
     the paths of its documents before anything is shuffled, so only (type, path, kind)
     counts cross the network.
     """
+    ensure_python_workers_import(bulk.sparkSession)
     counted = bulk.select("doc_type", "document").mapInPandas(
         _mapping_counts, "doc_type string, path string, index_type string, docs bigint")
     return counted.groupBy("doc_type", "path", "index_type").agg(F.sum("docs").alias("docs"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,10 @@ def metric_report(updates: DataFrame, as_of) -> DataFrame:
     Meters and timers whose values are all null still appear, with count, rates and
     statistics 0.  The updates are de-duplicated once and shared by all five kinds.
     """
-    counted = counted_updates(updates, as_of)
+    # Five kinds, their size checks and several quantile passes all read the counted
+    # updates: de-duplicate once and keep the narrow rows (spilling to disk as needed).
+    counted = (counted_updates(updates, as_of).select("seq", "ts", "name", "kind", "value", "gauge")
+               .persist(StorageLevel.MEMORY_AND_DISK))
     zero_series = (counted.where(F.col("kind").isin("meter", "timer")).groupBy("name", "kind")
                    .agg(F.count("value").alias("_values")).where(F.col("_values") == 0))
     zeros = zero_series.select("name", "kind", F.lit(None).cast("string").alias("gauge"),

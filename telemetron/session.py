@@ -67,3 +67,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
     import uuid
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_python_workers_import(spark: SparkSession) -> None:
+    """Let local-mode Python workers import this package from where the driver found it.
+
+    Operators that run Python in tasks (batch cutting, bulk delivery, streaming state)
+    pickle their functions by reference.  On a cluster the package is installed on the
+    executors (or shipped with ``--py-files``); a local session only needs the package's
+    parent folder on the workers' ``PYTHONPATH``.
+    """
+    if not (spark.sparkContext.master or "").startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])

@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from telemetron.operators.documents import metric_documents_with_hosts
 from telemetron.sources.metric_csv import classify_with_kind, header_kind, snapshot_rows
+from telemetron.session import ensure_python_workers_import
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -43,6 +44,7 @@ def _with_header(key, frames, state):
 
 def classified_stream(lines: DataFrame) -> DataFrame:
     """Lines with their file's kind and reject reason, as the batch reader classifies them."""
+    ensure_python_workers_import(lines.sparkSession)
     headed = lines.groupBy("file_name").applyInPandasWithState(
         _with_header, "file_name string, line_no bigint, line string, header string",
         "header string, pending string", "append", GroupStateTimeout.NoTimeout)
