@@ -24,14 +24,15 @@ def _shaped(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*cols)
 
 
-def report_position(df: DataFrame) -> DataFrame:
+def report_position(df: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Number rows from 0 per reporting process: gauges, counters, histograms, meters,
     timers, each by name in binary order.  A process is the (applicationId, executorId) of
-    the name; names without ids form one process.  The window holds one process's series.
+    the name; names without ids form one process.  The window holds one process's series
+    (per value of the ``per`` columns, e.g. one report time).
     """
     app, executor, _ = name_parts(F.col("name"))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    order = Window.partitionBy(app, executor).orderBy(rank, F.col("name"))
+    order = Window.partitionBy(*[F.col(c) for c in per], app, executor).orderBy(rank, F.col("name"))
     return df.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
 
 

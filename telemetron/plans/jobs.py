@@ -153,6 +153,21 @@ def sampled_histogram_quantiles(spark: SparkSession, folder: str, as_of=None, ac
                                                     for i, c in enumerate(("p50", "p95", "p99"))])
 
 
+def periodic_reports(spark: SparkSession, folder: str, until=None, period_seconds: int = 10) -> DataFrame:
+    """Replay the periodic reporter over the telemetry window, every ``period_seconds``.
+
+    Ticks run from one period after the start of the hour of the first update up to
+    ``until`` (default: the end of the hour of the latest update), inclusive.
+    """
+    from telemetron.operators.periodic import periodic_reports as replay
+
+    updates = tb.metric_updates(spark, folder)
+    until = until if until is not None else report_time(updates)
+    first = updates.agg(F.min("ts").alias("m")).select(
+        (F.date_trunc("hour", F.col("m")) + F.make_interval(secs=F.lit(period_seconds))).alias("t")).first()["t"]
+    return replay(updates, first, until, period_seconds)
+
+
 # ---------------------------------------------------------------- metric names and quality
 
 def split_metric_names(spark: SparkSession, folder: str) -> DataFrame:
