@@ -70,3 +70,30 @@ def metric_key_collisions(names: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("name")).alias("names"))
     return (grouped.withColumn("n", F.size("names").cast("int")).where(F.col("n") >= 2)
             .select("applicationId", "executorId", "metric", "names", "n"))
+
+
+#: Gauges of a process's memory use, by flattened metric key.
+MEMORY_GAUGES = {"jvm_heap_used": "peak_heap_bytes", "ExecutorMetrics_ProcessTreeJVMRSSMemory": "peak_rss_bytes"}
+
+
+def executor_memory_peaks(updates: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Peak JVM heap and process RSS readings of every driver and executor, with its host.
+
+    Readings are numeric gauge JSON; anything else (null, NaN, text) is skipped.  One row
+    per (application, executor) that reported either gauge; a partial aggregate per
+    process, so it scales with the number of processes, not updates.
+    """
+    app, executor, metric = name_parts(F.col("name"))
+    gauges = (updates.where((F.col("kind") == "gauge") & F.col("name").rlike(r"\.(jvm\.heap\.used|ExecutorMetrics\."
+                                                                                r"ProcessTreeJVMRSSMemory)$"))
+              .select(app.alias("applicationId"), executor.alias("executorId"), metric.alias("metric"),
+                      F.expr("try_cast(gauge AS double)").alias("reading"))
+              .where(F.col("metric").isin(list(MEMORY_GAUGES)) & F.col("reading").isNotNull()
+                     & ~F.isnan("reading")))
+    peaks = gauges.groupBy("applicationId", "executorId").agg(
+        *[F.max(F.when(F.col("metric") == key, F.col("reading"))).alias(column)
+          for key, column in MEMORY_GAUGES.items()])
+    context = hosts.select(F.col("application_id").alias("applicationId"), F.col("executor_id").alias("executorId"),
+                           F.col("host_name").alias("hostName"), "cores")
+    return peaks.join(context, ["applicationId", "executorId"], "left").select(
+        "applicationId", "executorId", "hostName", "cores", *MEMORY_GAUGES.values())

@@ -185,6 +185,11 @@ def metrics_with_host(spark: SparkSession, folder: str) -> DataFrame:
     return cx.metrics_with_host(cx.split_metric_names(tb.metric_updates(spark, folder)), _hosts(spark, folder))
 
 
+def executor_memory_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak heap and RSS of every driver and executor, for right-sizing."""
+    return cx.executor_memory_peaks(tb.metric_updates(spark, folder), _hosts(spark, folder))
+
+
 def metrics_without_context(spark: SparkSession, folder: str) -> DataFrame:
     """Metric names whose process never registered in the inventory."""
     return cx.metrics_without_context(tb.metric_updates(spark, folder), tb.executor_inventory(spark, folder))

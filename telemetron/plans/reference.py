@@ -47,6 +47,7 @@ JOB_SQL = {
     "job_outcomes": "job_outcomes",
     "failed_task_reasons": "failed_task_reasons",
     "task_durations_by_executor": "task_durations_by_executor",
+    "executor_memory_peaks": "executor_memory_peaks",
 }
 
 
