@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.functions.timefmt import document_timestamp, document_timestamp_week_year
+from telemetron.operators.joins import join_checked
 from telemetron.operators.scans import running_max_before
 
 PREFIX = "SparkListener"
@@ -137,11 +138,17 @@ def route_events(events: DataFrame, context: DataFrame, compat: bool = False) ->
     routed = routed.select("log_id", "seq", "event_type", "payload", "v", "applicationId", "applicationName",
                            label_of(et, compat).alias("label"), own_time.alias("_own_time"),
                            host.alias("hostName"), executor.alias("executorId"))
-    scanned = running_max_before(routed, ["log_id"], "seq", "_own_time", "_earlier_time")
+    # The running maximum only needs narrow columns; only stage events lacking their own
+    # time take its value, so just those few rows are joined back.
     is_stage = F.col("event_type").isin([PREFIX + s for s in STAGE_EVENTS])
-    time = F.when(is_stage & F.col("_own_time").isNull(), F.col("_earlier_time")).otherwise(F.col("_own_time"))
-    return scanned.withColumn("time", time).withColumn("time_substituted", is_stage & F.col("_own_time").isNull()) \
-        .drop("_own_time", "_earlier_time")
+    narrow = routed.select("log_id", "seq", "_own_time", (is_stage & F.col("_own_time").isNull()).alias("_missing"))
+    fallbacks = (running_max_before(narrow, ["log_id"], "seq", "_own_time", "_earlier_time")
+                 .where("_missing").select("log_id", "seq", "_earlier_time"))
+    joined = join_checked(routed, fallbacks, ["log_id", "seq"], "left")
+    missing = is_stage & F.col("_own_time").isNull()
+    time = F.when(missing, F.col("_earlier_time")).otherwise(F.col("_own_time"))
+    return (joined.withColumn("time", time).withColumn("time_substituted", missing)
+            .drop("_own_time", "_earlier_time"))
 
 
 ROUTE_COLUMNS = ("log_id", "seq", "label", "time", "hostName", "executorId")
