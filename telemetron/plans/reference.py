@@ -48,6 +48,11 @@ JOB_SQL = {
     "failed_task_reasons": "failed_task_reasons",
     "task_durations_by_executor": "task_durations_by_executor",
     "executor_memory_peaks": "executor_memory_peaks",
+    "metric_csv_rejects": "metric_csv_rejects",
+    "latest_metric_snapshots": "latest_metric_snapshots",
+    "meter_rates_from_registration": "meter_rates_from_registration",
+    "histogram_summaries_decayed": "histogram_summaries_decayed",
+    "timer_summaries_decayed": "timer_summaries_decayed",
 }
 
 
