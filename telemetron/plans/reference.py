@@ -53,6 +53,7 @@ JOB_SQL = {
     "meter_rates_from_registration": "meter_rates_from_registration",
     "histogram_summaries_decayed": "histogram_summaries_decayed",
     "timer_summaries_decayed": "timer_summaries_decayed",
+    "metric_report": "metric_report",
 }
 
 
