@@ -86,19 +86,20 @@ def metric_documents_with_hosts(report: DataFrame, hosts: DataFrame, seq: Column
         metric_payload().alias("payload"), *keep)
 
 
-def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep: tuple[str, ...] = ()
-            ) -> DataFrame:
+def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep: tuple[str, ...] = (),
+            timestamp_field: str = "timestamp") -> DataFrame:
     """Action line and document line of every document.
 
     Metric actions name the document type (``{"index":{"_type":...}}``) unless ``typed`` is
     false; event actions never do, their type being in the request path.  The document is
     the envelope -- nulls written as null -- plus the payload under the metric key or label.
-    ``keep`` names document columns to carry along (for batching).
+    ``keep`` names document columns to carry along (for batching); ``timestamp_field``
+    renames the envelope's time member.
     """
     is_event = F.col("doc_type") == EVENT_DOC_TYPE
     typed_action = F.to_json(F.struct(F.struct(F.col("doc_type").alias("_type")).alias("index")))
     action = F.when(is_event | F.lit(not typed), F.lit('{"index":{}}')).otherwise(typed_action)
-    envelope = F.to_json(F.struct(document_timestamp(F.col("timestamp"), session_zone).alias("timestamp"),
+    envelope = F.to_json(F.struct(document_timestamp(F.col("timestamp"), session_zone).alias(timestamp_field),
                                   *[F.col(c) for c in ENVELOPE_FIELDS[1:]]), {"ignoreNullFields": "false"})
     key = F.when(is_event, F.col("name")).otherwise(F.col("doc_type"))
     document = F.concat(F.expr("substring(_env, 1, length(_env) - 1)"), F.lit(","), json_string(key), F.lit(":"),

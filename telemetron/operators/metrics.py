@@ -109,7 +109,9 @@ def meters_of(counted: DataFrame, as_of, started: DataFrame | None = None) -> Da
 
 def timers_of(counted: DataFrame, as_of, decay: float = 0.0) -> DataFrame:
     """Calls, rates and millisecond duration distribution of each timer with a value."""
-    timers = counted.where((F.col("kind") == "timer") & F.col("value").isNotNull())
+    # Rates and the distribution both read these rows: keep them once.
+    timers = (counted.where((F.col("kind") == "timer") & F.col("value").isNotNull())
+              .select("name", "ts", "value").persist(StorageLevel.MEMORY_AND_DISK))
     rates = marks_rates(timers.select("name", "ts", F.lit(1).cast("long").alias("marks")), ["name"], as_of)
     dist = value_distribution(timers, ["name"], "value", scale=NANOS_PER_MILLI, decay=decay, as_of=as_of)
     return rates.join(dist.drop("count"), "name").select("name", "count", *RATE_COLUMNS, *DISTRIBUTION_COLUMNS)
