@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.functions.names import name_parts
@@ -36,17 +36,19 @@ def decay_weight(ts, as_of, decay: float):
 
 
 def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "value",
-                       scale: float = 1.0, decay: float = 0.0, as_of=None) -> DataFrame:
+                       scale: float | Column = 1.0, decay: float = 0.0, as_of=None) -> DataFrame:
     """count, min, max, mean, stddev and p50..p999 of ``value / scale`` per group.
 
     With ``decay == 0`` all rows weigh the same: population standard deviation and the
     value at sorted index ``min(floor(q*n), n-1)``.  With ``decay > 0`` each row weighs
     ``exp(-decay * age)``: weighted mean, weighted population deviation, and the last
     sorted value whose preceding weight share is at most ``q``; count, min and max stay
-    unweighted.  ``values`` must hold non-null bigint ``value``.
+    unweighted.  ``values`` must hold non-null bigint ``value``.  ``scale`` may be a column
+    expression over the keys (e.g. a per-kind unit).
     """
     keys = list(keys)
-    scaled = F.col(value) / F.lit(scale)
+    scale = scale if isinstance(scale, Column) else F.lit(scale)
+    scaled = F.col(value) / scale
     # Moments and three radix levels all read these rows: keep the narrow columns once
     # (spilling to disk as needed) instead of recomputing the de-duplication per pass.
     values = values.select(*keys, value, "ts").persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,7 +71,7 @@ def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "val
         quantiles = exact_quantiles(values, keys, value, stats=moments)
     else:
         quantiles = weighted_quantiles(weighted, keys, value, "_w", stats=moments)
-    quantiles = quantiles.select(*keys, *[(F.col(c) / F.lit(scale)).alias(c) for c in QUANTILE_COLUMNS])
+    quantiles = quantiles.select(*keys, *[(F.col(c) / scale).alias(c) for c in QUANTILE_COLUMNS])
     return moments.join(quantiles, keys).select(*keys, "count", *DISTRIBUTION_COLUMNS)
 
 

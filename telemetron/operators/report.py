@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetron.functions.names import name_parts
-from telemetron.operators.metrics import (DISTRIBUTION_COLUMNS, counters_of, gauges_of, histograms_of,
-                                          meters_of, timers_of)
-from telemetron.operators.rates import RATE_COLUMNS
+from telemetron.operators.metrics import (DISTRIBUTION_COLUMNS, NANOS_PER_MILLI, counters_of, gauges_of,
+                                          value_distribution)
+from telemetron.operators.rates import RATE_COLUMNS, marks_rates
 from telemetron.operators.updates import KINDS, as_timestamp, counted_updates
 
 #: Column order of a report (and of the CSV snapshot rows).
@@ -40,21 +40,37 @@ def metric_report(updates: DataFrame, as_of) -> DataFrame:
     """Every series with a counted update, valued as of ``as_of``, in reporter order.
 
     Meters and timers whose values are all null still appear, with count, rates and
-    statistics 0.  The updates are de-duplicated once and shared by all five kinds.
+    statistics 0.  The updates are de-duplicated once and shared by all five kinds;
+    histograms and timers share one distribution pass (timers in milliseconds), meters
+    and timers one rate pass.
     """
     # Five kinds, their size checks and several quantile passes all read the counted
     # updates: de-duplicate once and keep the narrow rows (spilling to disk as needed).
     counted = (counted_updates(updates, as_of).select("seq", "ts", "name", "kind", "value", "gauge")
                .persist(StorageLevel.MEMORY_AND_DISK))
-    zero_series = (counted.where(F.col("kind").isin("meter", "timer")).groupBy("name", "kind")
+    keys = ["name", "kind"]
+    valued = counted.where(F.col("value").isNotNull())
+    is_timer = F.col("kind") == "timer"
+    dist = value_distribution(valued.where(F.col("kind").isin("histogram", "timer")), keys, "value",
+                              scale=F.when(is_timer, F.lit(NANOS_PER_MILLI)).otherwise(F.lit(1.0)))
+    marks = valued.where(F.col("kind").isin("meter", "timer")).select(
+        "name", "kind", "ts", F.when(is_timer, F.lit(1).cast("long")).otherwise(F.col("value")).alias("marks"))
+    rates = marks_rates(marks, keys, as_of)
+    histogram_series = counted.where(F.col("kind") == "histogram").select(*keys).distinct()
+    histograms = histogram_series.join(dist.where(F.col("kind") == "histogram"), keys, "left")
+    histograms = histograms.select(*keys, *[F.coalesce(F.col(c), F.lit(0).cast(histograms.schema[c].dataType)).alias(c)
+                                            for c in ("count",) + DISTRIBUTION_COLUMNS])
+    meters = rates.where(F.col("kind") == "meter")
+    timers = rates.where(is_timer).join(dist.where(is_timer).drop("count"), keys)
+    zero_series = (counted.where(F.col("kind").isin("meter", "timer")).groupBy(*keys)
                    .agg(F.count("value").alias("_values")).where(F.col("_values") == 0))
-    zeros = zero_series.select("name", "kind", F.lit(None).cast("string").alias("gauge"),
+    zeros = zero_series.select(*keys, F.lit(None).cast("string").alias("gauge"),
                                F.lit(0).cast("bigint").alias("count"),
                                *[F.when(F.col("kind") == "timer" if c in DISTRIBUTION_COLUMNS else F.lit(True),
                                         F.lit(0.0)).alias(c) for c in RATE_COLUMNS + DISTRIBUTION_COLUMNS])
     parts = [_shaped(gauges_of(counted), "gauge"), _shaped(counters_of(counted), "counter"),
-             _shaped(histograms_of(counted, as_of), "histogram"), _shaped(meters_of(counted, as_of), "meter"),
-             _shaped(timers_of(counted, as_of), "timer"), zeros]
+             _shaped(histograms.drop("kind"), "histogram"), _shaped(meters.drop("kind"), "meter"),
+             _shaped(timers.drop("kind"), "timer"), zeros]
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
