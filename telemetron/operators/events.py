@@ -86,20 +86,21 @@ def build_app_context(events: DataFrame) -> DataFrame:
     filtered, since the environment event is not kept.  Small: a few rows per application.
     """
     v = F.col("v")
-    logs = events.select("log_id").distinct()
-    starts = (events.where(F.col("event_type") == PREFIX + "ApplicationStart")
-              .groupBy("log_id").agg(F.min(F.struct("seq", _get(v, "$['App ID']", "string").alias("id"),
-                                                    _get(v, "$['App Name']", "string").alias("name"))).alias("_s")))
+    et = F.col("event_type")
     pairs = _get(v, "$['Spark Properties']", "array<array<string>>")
     pair_host = F.get(F.get(F.filter(pairs, lambda p: F.get(p, 0) == "spark.driver.host"), 0), 1)
     host = F.coalesce(pair_host, _get(v, "$['Spark Properties']['spark.driver.host']", "string"))
-    envs = (events.where(F.col("event_type") == PREFIX + "EnvironmentUpdate")
-            .groupBy("log_id").agg(F.min(F.struct("seq", host.alias("host"))).alias("_e")))
-    apps = (logs.join(starts, "log_id", "left").join(envs, "log_id", "left")
-            .select("log_id",
-                    F.when(F.col("_s").isNotNull(), F.col("_s.id")).otherwise(F.col("log_id")).alias("applicationId"),
-                    F.when(F.col("_s").isNotNull(), F.col("_s.name")).otherwise(F.lit("")).alias("applicationName"),
-                    F.col("_e.host").alias("_driver_host")))
+    # One pass per log: the first application start and the first environment update.
+    per_log = events.groupBy("log_id").agg(
+        F.min(F.when(et == PREFIX + "ApplicationStart",
+                     F.struct("seq", _get(v, "$['App ID']", "string").alias("id"),
+                              _get(v, "$['App Name']", "string").alias("name")))).alias("_s"),
+        F.min(F.when(et == PREFIX + "EnvironmentUpdate", F.struct("seq", host.alias("host")))).alias("_e"))
+    apps = per_log.select(
+        "log_id",
+        F.when(F.col("_s").isNotNull(), F.col("_s.id")).otherwise(F.col("log_id")).alias("applicationId"),
+        F.when(F.col("_s").isNotNull(), F.col("_s.name")).otherwise(F.lit("")).alias("applicationName"),
+        F.col("_e.host").alias("_driver_host"))
     executors = (events.where(F.col("event_type") == PREFIX + "ExecutorAdded")
                  .select("log_id", "seq", _get(v, "$['Executor ID']", "string").alias("executorId"),
                          _get(v, "$['Executor Info'].Host", "string").alias("host"))
