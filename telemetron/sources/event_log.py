@@ -84,13 +84,16 @@ def event_log_rejects(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("event_type").isNull()).select(*REJECT_COLUMNS)
 
 
-def read_event_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ``path, line_no, line`` rows from event-log files on disk (``.zstd`` included).
+def read_event_log_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Raw ``path, line_no, line`` rows from event-log files on disk.
 
     Text files carry no row index, so line numbers come from each file being read whole;
-    rolled event-log files are bounded in size, which keeps one file per value safe.
+    rolled event-log files are bounded in size, which keeps one file per value safe.  With
+    ``streaming`` the files are picked up as they appear (only finished rolled files
+    should be placed where the stream looks).
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "events_*")
+    reader = spark.readStream if streaming else spark.read
+    files = (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "events_*")
              .text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("_file"), "value"))
     split = files.select("_file", F.split(F.col("value"), "\n").alias("_lines"))

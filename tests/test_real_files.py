@@ -50,3 +50,17 @@ def test_csv_sink_files_read_back(spark, real_telemetry):
     assert snapshots.count() > 0
     # A file still being written may end in a cut-off line; nothing else is rejected.
     assert mc.metric_csv_rejects(lines).where("reason <> 'field_count'").count() == 0
+
+
+def test_event_log_files_as_a_stream(spark, real_telemetry):
+    logs, _ = real_telemetry
+    out = tempfile.mkdtemp(prefix="real-stream-")
+    from telemetron.streaming.event_log import event_stream
+    from telemetron.streaming.sinks import start_parquet
+
+    query = start_parquet(event_stream(el.read_event_log_files(spark, logs, streaming=True)), out + "/events",
+                          out + "/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination(300)
+    got = sorted((r["log_id"], r["seq"]) for r in spark.read.parquet(out + "/events").collect())
+    want = sorted((r["log_id"], r["seq"]) for r in el.read_event_log(el.read_event_log_files(spark, logs)).collect())
+    assert got == want
