@@ -22,8 +22,3 @@ def json_value_or_string(text: Column) -> Column:
     return (F.when(text.isNull(), F.lit("null"))
             .when(is_json(text), text)
             .otherwise(json_string(text)))
-
-
-def json_object_text(struct_col: Column, keep_nulls: bool = False) -> Column:
-    options = {"ignoreNullFields": "false"} if keep_nulls else None
-    return F.to_json(struct_col, options) if options else F.to_json(struct_col)

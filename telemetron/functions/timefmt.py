@@ -32,9 +32,6 @@ def document_timestamp_week_year(ts: Column, session_zone: str = "UTC") -> Colum
                     F.date_format(wall, "-MM-dd'T'HH:mm:ss.SSS"), F.lit("+0000"))
 
 
-def epoch_millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Exact difference in seconds (microsecond resolution) as a double."""

@@ -368,12 +368,6 @@ def metric_documents(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return dc.metric_documents(report, _names(report, _hosts(spark, folder)))
 
 
-def _metric_docs_with_order(spark, folder, as_of):
-    updates, as_of = _updates(spark, folder, as_of)
-    report = build_report(updates, as_of)
-    docs = dc.metric_documents(report.withColumnRenamed("position", "order"), _names(report, _hosts(spark, folder)))
-    return docs, report
-
 
 def csv_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid CSV snapshot line as a metric document (``seq`` is its line number)."""

@@ -12,7 +12,7 @@ from telemetron.functions.timefmt import document_timestamp, document_timestamp_
 from telemetron.functions.units import convert_units
 from telemetron.operators import batches as bt
 from telemetron.operators import metrics as mt
-from telemetron.operators.quantiles import exact_quantiles, select_ranks, select_ranks_direct, weighted_quantiles
+from telemetron.operators.quantiles import select_ranks, select_ranks_direct, weighted_quantiles
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
