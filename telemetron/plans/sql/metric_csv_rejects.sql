@@ -12,7 +12,7 @@ lines AS (
   SELECT c.file_name, c.line_no, c.line, h.kind, string_split(c.line, ',') AS f, string_split(h.header, ',') AS hf
   FROM metric_csv c LEFT JOIN headers h USING (file_name)
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN kind IS NULL THEN 'unknown_header'
          WHEN line_no = 0 THEN NULL
@@ -24,4 +24,4 @@ judged AS (
            THEN 'unparseable' END AS reason
   FROM lines
 )
-SELECT file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL
