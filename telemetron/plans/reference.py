@@ -54,6 +54,8 @@ JOB_SQL = {
     "histogram_summaries_decayed": "histogram_summaries_decayed",
     "timer_summaries_decayed": "timer_summaries_decayed",
     "metric_report": "metric_report",
+    "assign_batches": "assign_batches",
+    "assign_batches_compat": "assign_batches_compat",
 }
 
 
