@@ -11,7 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemetron.operators.joins import join_checked
+
 LOG_DIR_PREFIX = "eventlog_v2_"
+#: Per-file tables (a path of ~100 bytes per row) are broadcast up to this many files.
+FILE_TABLE_MAX_ROWS = 200_000
 EVENT_COLUMNS = ("log_id", "seq", "event_type", "payload")
 REJECT_COLUMNS = ("log_id", "seq", "path", "line_no", "line")
 
@@ -38,8 +42,10 @@ def with_log_positions(lines: DataFrame) -> DataFrame:
              .withColumns({"log_id": log_id_of(F.col("path")), "_roll": roll_index_of(F.col("path"))}))
     order = Window.partitionBy("log_id").orderBy("_roll", "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", "log_id", F.coalesce(F.sum("_lines").over(order), F.lit(0)).alias("_offset"))
-    return (lines.join(offsets, "path")
-            .withColumn("seq", F.col("_offset") + F.col("line_no") + 1).drop("_offset"))
+    # One row per file: broadcast when the file count is within bounds, so the lines are
+    # never shuffled to meet their offsets.
+    positioned = join_checked(lines, offsets, ["path"], "inner", max_rows=FILE_TABLE_MAX_ROWS)
+    return positioned.withColumn("seq", F.col("_offset") + F.col("line_no") + 1).drop("_offset")
 
 
 def event_type_of(variant: Column) -> Column:
