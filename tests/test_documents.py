@@ -131,3 +131,15 @@ def test_index_write_appends_and_keeps_rows(spark, folder):
     first = jobs.event_log_to_index(spark, folder, out=out).count()
     total = jobs.metric_csv_to_index(spark, folder, out=out).count()
     assert total == first + jobs.csv_documents(spark, folder).count()
+
+
+def test_failed_create_raises_and_writes_nothing(spark, folder):
+    from telemetron.sinks.index import write_index
+
+    root = tempfile.mkdtemp(prefix="index-fail-")
+    blocker = os.path.join(root, "not-a-folder")
+    with open(blocker, "w", encoding="utf-8") as handle:
+        handle.write("a file where the table's parent folder should be")
+    with pytest.raises(Exception):
+        write_index(jobs.event_documents(spark, folder), os.path.join(blocker, "index"))
+    assert os.listdir(root) == ["not-a-folder"]
