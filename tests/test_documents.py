@@ -143,3 +143,57 @@ def test_failed_create_raises_and_writes_nothing(spark, folder):
     with pytest.raises(Exception):
         write_index(jobs.event_documents(spark, folder), os.path.join(blocker, "index"))
     assert os.listdir(root) == ["not-a-folder"]
+
+
+def test_metric_payloads_carry_report_values(spark, folder):
+    from telemetron.operators.documents import PAYLOAD_KEYS
+
+    report = {r["name"]: r for r in jobs.metric_report(spark, folder).collect()}
+    docs = jobs.metric_documents(spark, folder).collect()
+    assert len(docs) == len(report)
+    expected_keys = {
+        "histogram": ["count", "min", "max", "mean", "stddev", "p50", "p75", "p95", "p98", "p99", "p999"],
+        "meter": ["count", "mean_rate", "m1_rate", "m5_rate", "m15_rate"],
+        "timer": ["count", "min", "max", "mean", "stddev", "p50", "p75", "p95", "p98", "p99", "p999",
+                  "mean_rate", "m1_rate", "m5_rate", "m15_rate"]}
+    for doc in docs:
+        row = report[doc["name"]]
+        payload = json.loads(doc["payload"])
+        if row["kind"] == "gauge":
+            text = row["gauge"]
+            try:
+                want = json.loads(text) if text is not None else None
+            except ValueError:
+                want = text
+            assert payload == want
+        elif row["kind"] == "counter":
+            assert payload == row["count"]
+        else:
+            assert list(payload) == [PAYLOAD_KEYS[c] for c in expected_keys[row["kind"]]]
+            for column in expected_keys[row["kind"]]:
+                assert payload[PAYLOAD_KEYS[column]] == pytest.approx(row[column], rel=1e-12)
+        assert doc["doc_type"].endswith(row["name"].split(".", 2)[-1].replace(".", "_")) or "." not in row["name"]
+
+
+def test_metric_bulk_bodies_follow_report_order(spark, folder):
+    report = jobs.metric_report(spark, folder).collect()
+    out = tempfile.mkdtemp(prefix="metric-bulk-")
+    batches = jobs.metric_updates_report_to_bulk_files(spark, folder, out=out).collect()
+    assert sum(b["docs"] for b in batches) == len(report)
+    position = {r["name"]: r["position"] for r in report}
+    by_key = {}
+    for doc in jobs.metric_documents(spark, folder).collect():
+        by_key.setdefault((doc["applicationId"], doc["executorId"], doc["doc_type"]), []).append(position[doc["name"]])
+    for batch in batches:
+        lines = batch["body"].splitlines()
+        names = []
+        for action, document in zip(lines[::2], lines[1::2]):
+            kind_key = json.loads(action)["index"]["_type"]
+            doc = json.loads(document)
+            assert kind_key in doc
+            names.append((doc["applicationId"], doc["executorId"], kind_key))
+        assert len(names) == batch["docs"]
+        # Keys shared by colliding names are ambiguous; every other document must follow
+        # the report's position order within its process.
+        ordered = [by_key[k][0] for k in names if len(by_key[k]) == 1]
+        assert ordered == sorted(ordered)
