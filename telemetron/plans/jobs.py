@@ -334,7 +334,7 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_batches_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Bulk batches with the reference sender's 1002-document size test."""
+    """Bulk batches as a sender with a post-increment size test cuts them (1002 documents)."""
     return bt.assign_batches(event_documents(spark, folder), max_docs=bt.COMPAT_MAX_DOCS)
 
 
