@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm import decontamination, licenses, repetition
+from telemetron.llm import boilerplate, decontamination, licenses, repetition, secrets, toxicity, url_rules
+
+
+#: Hosts and beginnings of paths whose pages are wanted or not.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +41,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether it passes the quality rules."""
     return repetition.judge_repetition(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents never takes part in training."""
+    docs = _table(spark, folder, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    model = toxicity.train_toxicity(docs, _table(spark, folder, "labels").where(fold != 1))
+    scored = toxicity.score_toxicity(docs, model, keep=("doc_id", "lang"))
+    return scored.select("doc_id", F.coalesce(fold == 1, F.lit(False)).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+                         toxicity.is_toxic(model).alias("over_language_threshold"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, and how many look live."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    generic = F.filter("found", lambda span: span["rank"] < len(secrets.GENERIC))
+    counts = [F.size(F.filter("found", lambda span, k=k: span["rank"] == k)).cast("long").alias(f"n_{pattern.kind}")
+              for k, pattern in enumerate(secrets.GENERIC)]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_text(generic), 256).alias("base_sha256"),
+                        secrets.span_text(F.col("found")).alias("spans"), "n_examples", "n_live")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    return boilerplate.drop_boilerplate(_table(spark, folder, "documents"))

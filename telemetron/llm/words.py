@@ -65,7 +65,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _hash_chunk(data: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_chunk(data: np.ndarray, rule: WordRule, prefix: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = rule.word[data]
     edges = np.flatnonzero(np.diff(inside))
@@ -76,6 +76,8 @@ def _hash_chunk(data: np.ndarray, rule: WordRule) -> tuple[np.ndarray, np.ndarra
         inverse = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(rule.value[data] * power[:len(data)], out=sums[1:])
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     return starts, ends, mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
@@ -94,10 +96,12 @@ def _chunks(data: bytes):
         start = end
 
 
-def hash_words(texts: Sequence[bytes | None], rule: WordRule) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: Sequence[bytes | None], rule: WordRule,
+               prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words begin.
 
     The words of ``texts[i]`` are ``hashes[bounds[i]:bounds[i + 1]]``; a null text has none.
+    With ``prefix``, only so many bytes of each word count.
     """
     data = b"\n".join(t or b"" for t in texts)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), dtype=np.int64, count=len(texts))
@@ -105,7 +109,7 @@ def hash_words(texts: Sequence[bytes | None], rule: WordRule) -> tuple[np.ndarra
     view = np.frombuffer(data, dtype=np.uint8)
     places, hashes = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
     for start, end in _chunks(data):
-        starts, _, values = _hash_chunk(view[start:end], rule)
+        starts, _, values = _hash_chunk(view[start:end], rule, prefix)
         places.append(starts + start)
         hashes.append(values)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), text_starts)
