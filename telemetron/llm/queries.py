@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm import boilerplate, decontamination, licenses, repetition, secrets, toxicity, url_rules
+from telemetron.llm import boilerplate, decontamination, licenses, near_duplicates, repetition, secrets, toxicity, url_rules
 
 
 #: Hosts and beginnings of paths whose pages are wanted or not.
@@ -73,3 +73,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     return boilerplate.drop_boilerplate(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it represents the group."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
