@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetron.llm import boilerplate, decontamination, licenses, near_duplicates, repetition, secrets, toxicity, url_rules
+from telemetron.llm import (
+    boilerplate,
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    repetition,
+    secrets,
+    toxicity,
+    url_rules,
+)
 
 
 #: Hosts and beginnings of paths whose pages are wanted or not.
@@ -78,3 +88,10 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it represents the group."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every document in training sequences, with a checksum of their token ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
