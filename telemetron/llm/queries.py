@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from telemetron.llm import (
     boilerplate,
     decontamination,
+    language_model,
     licenses,
     near_duplicates,
     packing,
@@ -95,3 +96,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack_documents(_table(spark, folder, "documents"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the corpus without a seventh held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.train_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
