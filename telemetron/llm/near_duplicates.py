@@ -21,6 +21,7 @@ from telemetron.llm.bloom import bloom_filter, may_contain
 from telemetron.llm.components import connected_components
 from telemetron.llm.scan import scan_texts
 from telemetron.llm.words import SPACED_FOLDED, hash_ngrams, hash_words, mix
+from telemetron.operators.joins import join_checked
 from telemetron.session import checkpoint_dir
 
 #: Steps that lengthen the keys of the first searches (see ``_tables``).
@@ -92,12 +93,12 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
-                          percent: int = 75, minima: int = 8) -> DataFrame:
+                          percent: int = 75, minima: int = 8, keep: tuple[str, ...] = ()) -> DataFrame:
     """The group of every row of ``docs`` among texts that largely share their word sequences.
 
     Texts are linked if their sets of ``size``-word sequences (A-Z lower-cased; all words of a
-    shorter text) have at least ``percent`` of their union in common.  Returns ``key``,
-    ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept``, true
+    shorter text) have at least ``percent`` of their union in common.  Returns ``key``, the
+    ``keep`` columns, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept``, true
     for that row.  Links are always confirmed on whole sets.  A pair at exactly ``percent`` 75
     shares no table with a chance of 3 in 100,000, more similar ones far less often.
 
@@ -106,21 +107,33 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     are kept.  Repeated rows stay, all kept or none.
     """
     checkpoint_dir(docs.sparkSession)
-    signed = scan_texts(docs, text, (key,), {"n_shingles": pa.int64(), "node": pa.int64(), "left": pa.list_(pa.int64()),
+    signed = scan_texts(docs, text, (key, *keep), {"n_shingles": pa.int64(), "node": pa.int64(), "left": pa.list_(pa.int64()),
                                              "right": pa.list_(pa.int64())},
                         lambda texts: sign_texts(texts, size, minima)).checkpoint()
     groups = connected_components(_all_links(docs, text, size, percent, minima, signed)).checkpoint()
-    rows = signed.select(key, "n_shingles", "node")
+    rows = signed.select(key, *keep, "n_shingles", "node")
     ids = (rows.where("node is not null").groupBy("node").agg(F.min(key).alias("__least"))
            .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = ids.groupBy("component").agg(F.min("__least").alias("component_id"))
     ids = ids.join(least, "component").select("node", "component_id")
     own = F.when(F.col("node").isNull(), F.col(key)).otherwise(F.col("component_id"))
     return (rows.join(ids, "node", "left").withColumn("component_id", own)
-            .select(key, "n_shingles", "component_id",
+            .select(key, *keep, "n_shingles", "component_id",
                     F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group; see ``group_near_duplicates`` for what a group is.
+
+    Rows are told apart by key and text, so a key that another text shares removes nothing else.
+    Rows without a key stay.
+    """
+    marked = docs.withColumn("__content", F.xxhash64(text))
+    gone = (group_near_duplicates(marked, key, text, keep=("__content",)).where(~F.col("kept") & F.col(key).isNotNull())
+            .select(key, "__content").distinct().checkpoint())
+    return join_checked(marked, gone, [key, "__content"], "left_anti").select(*docs.columns)
+
+
 def _tables(nodes: DataFrame, steps: tuple[int, ...], minima: int) -> DataFrame:
     """The bucket of every node in every table, whose key is a value from each collection.
 
