@@ -15,7 +15,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     and in joins that Spark can split.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -24,10 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(lowest, "a")
         links = (smaller.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(lowest.select("a", "low")).distinct().checkpoint())
-        # every link leads to a smaller node, so equal sums and counts mean equal links
-        now = links.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")),
-                        F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        roles = (links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+                 .union(links.select("b", F.lit(0), F.lit(1)))
+                 .groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")))
+        if roles.where("below > 1 or below + above > 1").isEmpty():  # every node points at an end
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())
-        before = now

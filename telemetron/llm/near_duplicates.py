@@ -24,8 +24,11 @@ from telemetron.llm.words import SPACED_FOLDED, hash_ngrams, hash_words, mix
 from telemetron.operators.joins import join_checked
 from telemetron.session import checkpoint_dir
 
+#: Smallest shingles of a set that stand for it before whole sets are compared.
+SKETCH = 64
+
 #: Steps that lengthen the keys of the first searches (see ``_tables``).
-LONG_KEYS = ((1, 2), (1, 3), (1,), (2,))
+LONG_KEYS = ((1, 2), (1, 3), (1,))
 
 _FACTORS = np.random.Generator(np.random.PCG64(977)).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -77,16 +80,36 @@ def _sets_of(docs: DataFrame, text: str, size: int, nodes: DataFrame) -> DataFra
             node = _fingerprint(own) if len(own) else None
             needed = node is not None and may_contain(wanted.value, np.array([node]).view(np.uint64))[0]
             found["node"].append(node if needed else None)
-            found["shingles"].append(own.view(np.int64) if needed else None)
+            found["shingles"].append((own >> np.uint64(1)).view(np.int64) if needed else None)  # keeps the order
         return found
 
     sets = scan_texts(docs, text, (), {"node": pa.int64(), "shingles": pa.list_(pa.int64())}, pick)
     return sets.where("node is not null").dropDuplicates(["node"]).join(nodes, "node", "left_semi")
 
 
+def _may_be_similar(a: str, b: str, percent: int):
+    """Column: whether two sets can have ``percent`` of their union in common, by size and sketch.
+
+    Up to the lower of both sketches' ends the sketches are complete, so they show a random
+    part of the union, of SKETCH shingles or more.  Similar sets fall below the limit, 25 points
+    less than asked for, about twice in a million times.
+    """
+    size_a, size_b, least_a, least_b = (F.col(f"{side}.{name}") for name in ("n", "least") for side in (a, b))
+    ends = [F.when(size > SKETCH, F.element_at(least, -1)) for size, least in ((size_a, least_a), (size_b, least_b))]
+    end = F.coalesce(F.least(*ends), F.lit((1 << 63) - 1))
+    common = F.size(F.array_intersect(least_a, least_b))
+    union = sum(F.size(F.filter(least, lambda x: x <= end)) for least in (least_a, least_b)) - common
+    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+            & (100 * common >= (percent - 25) * union))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` of their union in common."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+    sketch = F.struct(F.size("shingles").alias("n"), F.slice("shingles", 1, SKETCH).alias("least"))
+    near = (pairs.join(sets.select(F.col("node").alias("a"), sketch.alias("of_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), sketch.alias("of_b")), "b")
+            .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b"))
+    both = (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
@@ -144,26 +167,24 @@ def _tables(nodes: DataFrame, steps: tuple[int, ...], minima: int) -> DataFrame:
         return F.array(*(F.xxhash64(*(F.get(side, F.lit((i + step) % minima)) for step in (0, *steps)))
                          for i in range(minima)))
 
-    return (nodes.select("node", "n_shingles", F.explode(values("left")).alias("left"), values("right").alias("right"))
-            .select("node", "n_shingles", "left", F.explode("right").alias("right"))
-            .select("node", "n_shingles", F.xxhash64("left", "right").alias("bucket")))
+    return (nodes.select("node", F.explode(values("left")).alias("left"), values("right").alias("right"))
+            .select("node", "left", F.explode("right").alias("right"))
+            .select("node", F.xxhash64("left", "right").alias("bucket")))
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, attempt: int) -> DataFrame:
+def _candidates(members: DataFrame, groups: DataFrame | None, attempt: int) -> DataFrame:
     """Pairs (a, b) of a bucket's members and its centre, where they are not in one component yet."""
     component = F.col("node")
     if groups is not None:
         members = members.join(groups, "node", "left")
         component = F.coalesce("component", "node")
-    members = members.select("node", "n_shingles", "bucket", component.alias("component"))
+    members = members.select("node", "bucket", component.alias("component"))
     order = F.xxhash64("node", "bucket", F.lit(attempt)) if attempt else F.xxhash64("node")
     centres = (members.groupBy("bucket")
-               .agg(F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
+               .agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("bucket", "centre"))
-    near = (members.join(centres, "bucket").where("component != centre.component")
-            .where(100 * F.least("n_shingles", "centre.n_shingles")
-                   >= percent * F.greatest("n_shingles", "centre.n_shingles")))
+    near = members.join(centres, "bucket").where("component != centre.component")
     if not attempt:  # nearly all members of a large group meet the same centre, once is enough
         return (near.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("centre"))
                 .select("a", F.col("centre.node").alias("b")))
@@ -184,7 +205,7 @@ def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int,
     while True:
         steps = LONG_KEYS[attempt] if attempt < len(LONG_KEYS) else ()
         buckets = _tables(nodes, steps, minima) if steps else members
-        found = _confirm(_candidates(buckets, groups, percent, attempt), sets, percent).checkpoint()
+        found = _confirm(_candidates(buckets, groups, attempt), sets, percent).checkpoint()
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links).checkpoint()
