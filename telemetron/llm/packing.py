@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from telemetron.llm.scan import scan_texts
 from telemetron.llm.words import LETTERS_FOLDED, hash_words
@@ -69,28 +70,55 @@ class WordTokenizer:
     """A tokenizer that never joins words across white space, with the ids of known words kept.
 
     Most words of a corpus are common, so nearly all ids come from the table; it is emptied
-    when it holds ``most`` words.
+    when it holds ``most`` words.  New words are tokenized together.
     """
 
-    def __init__(self, definition: str, most: int = 400_000) -> None:
-        from tokenizers import Tokenizer
-
+    def __init__(self, definition: str, most: int = 1_000_000, at_once: int = 5000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
-        self.most = most
+        self.most, self.at_once = most, at_once
 
-    def encode(self, text: bytes | None, end: int) -> bytes:
-        """Ids of the text and then ``end``, as little-endian numbers of ``kind``."""
-        words = (text or b"").split()
-        new = list({w for w in words if w not in self.known})
-        if new and len(self.known) + len(new) > self.most:
+    def encode(self, texts: Sequence[bytes | None], end: int) -> list[bytes]:
+        """Ids of each text and then ``end``, as little-endian numbers of ``kind``."""
+        last = np.array([end], dtype=self.kind).tobytes()
+        words = [_folded(text or b"").split() for text in texts]
+        if len(self.known) > self.most:
             self.known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                                     add_special_tokens=False)):
+        self._learn({w for own in words for w in own if w not in self.known})
+        return [b"".join([self.known[w] for w in own]) + last for own in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        # a full stop or comma after a letter or digit is always a token of its own
+        marked = [w for w in words if len(w) > 1 and w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        plain = words.difference(marked).union((w[:-1] for w in marked), (w[-1:] for w in marked)) - self.known.keys()
+        letters, others = [], []
+        for word in plain:
+            text = word.decode()
+            (letters if text.isalpha() else others).append((word, text))
+        for first in range(0, len(letters), self.at_once):
+            part = letters[first:first + self.at_once]
+            found = self.tokenizer.encode(" ".join(text for _, text in part), add_special_tokens=False)
+            starts = np.flatnonzero(np.diff(found.word_ids, prepend=-1))
+            if len(starts) != len(part):  # some letter splits words here
+                others += part
+                continue
+            ids, size = np.array(found.ids, dtype=self.kind).tobytes(), self.kind.itemsize
+            edges = [*(starts * size).tolist(), len(ids)]
+            self.known.update((word, ids[a:b]) for (word, _), a, b in zip(part, edges, edges[1:]))
+        for (word, _), found in zip(others, self.tokenizer.encode_batch_fast([text for _, text in others],
+                                                                             add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype=self.kind).tobytes()
-        return b"".join([self.known[w] for w in words]) + np.array([end], dtype=self.kind).tobytes()
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+
+
+def _folded(text: bytes) -> bytes:
+    """``text`` with A-Z in lower case, unless that could change its tokens.
+
+    Special tokens are matched as written, and some letters join a combining mark only in
+    lower case.
+    """
+    return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
 
 
 @lru_cache(maxsize=1)
@@ -151,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, key: str
 
     def encode(texts: list[bytes | None]) -> dict[str, list]:
         tokenizer = _tokenizer(definition.value)
-        return {"__place": curve_keys(texts), "__ids": [tokenizer.encode(t, end) for t in texts],
+        return {"__place": curve_keys(texts), "__ids": tokenizer.encode(texts, end),
                 "__width": [tokenizer.kind.itemsize] * len(texts)}
 
     folder = scratch_path(spark, "token-ids")
