@@ -85,8 +85,8 @@ class WordTokenizer:
         words = [_folded(text or b"").split() for text in texts]
         if len(self.known) > self.most:
             self.known.clear()
-        self._learn({w for own in words for w in own if w not in self.known})
-        return [b"".join([self.known[w] for w in own]) + last for own in words]
+        self._learn(set().union(*words) - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, own)) + last for own in words]
 
     def _learn(self, words: set[bytes]) -> None:
         # a full stop or comma after a letter or digit is always a token of its own
