@@ -88,7 +88,7 @@ def _sets_of(docs: DataFrame, text: str, size: int, nodes: DataFrame) -> DataFra
 
 
 def _may_be_similar(a: str, b: str, percent: int):
-    """Column: whether two sets can have ``percent`` of their union in common, by size and sketch.
+    """Column: whether two sets can have ``percent`` of their union in common, by their sketches.
 
     Up to the lower of both sketches' ends the sketches are complete, so they show a random
     part of the union, of SKETCH shingles or more.  Similar sets fall below the limit, 25 points
@@ -96,16 +96,16 @@ def _may_be_similar(a: str, b: str, percent: int):
     """
     size_a, size_b, least_a, least_b = (F.col(f"{side}.{name}") for name in ("n", "least") for side in (a, b))
     ends = [F.when(size > SKETCH, F.element_at(least, -1)) for size, least in ((size_a, least_a), (size_b, least_b))]
-    end = F.coalesce(F.least(*ends), F.lit((1 << 63) - 1))
+    end = F.coalesce(F.least(*ends), F.lit((1 << 31) - 1))
     common = F.size(F.array_intersect(least_a, least_b))
     union = sum(F.size(F.filter(least, lambda x: x <= end)) for least in (least_a, least_b)) - common
-    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & (100 * common >= (percent - 25) * union))
+    return 100 * common >= (percent - 25) * union
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` of their union in common."""
-    sketch = F.struct(F.size("shingles").alias("n"), F.slice("shingles", 1, SKETCH).alias("least"))
+    sketch = F.struct(F.size("shingles").alias("n"), F.transform(
+        F.slice("shingles", 1, SKETCH), lambda x: F.shiftright(x, 32).cast("int")).alias("least"))
     near = (pairs.join(sets.select(F.col("node").alias("a"), sketch.alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), sketch.alias("of_b")), "b")
             .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b"))
@@ -160,33 +160,49 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 def _tables(nodes: DataFrame, steps: tuple[int, ...], minima: int) -> DataFrame:
     """The bucket of every node in every table, whose key is a value from each collection.
 
-    With ``steps``, a value is a minimum together with those so many places further on: longer
+    A value is a minimum together with those so many places further on: longer
     keys, and buckets that hold little but similar texts.
     """
     def values(side: str):
         return F.array(*(F.xxhash64(*(F.get(side, F.lit((i + step) % minima)) for step in (0, *steps)))
                          for i in range(minima)))
 
-    return (nodes.select("node", F.explode(values("left")).alias("left"), values("right").alias("right"))
-            .select("node", "left", F.explode("right").alias("right"))
-            .select("node", F.xxhash64("left", "right").alias("bucket")))
+    return (nodes.select("node", "n_shingles", F.explode(values("left")).alias("left"), values("right").alias("right"))
+            .select("node", "n_shingles", "left", F.explode("right").alias("right"))
+            .select("node", "n_shingles", F.xxhash64("left", "right").alias("bucket")))
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, attempt: int) -> DataFrame:
+def _with_shared_minima(nodes: DataFrame) -> DataFrame:
+    """Nodes that have minima of both collections in common with others, and which those are.
+
+    Two texts meet in a table only if they share both values of its key, so most texts drop out
+    before the tables are made.
+    """
+    minima = nodes.select("node", F.explode(F.concat("left", "right")).alias("value"))
+    common = minima.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    shared = minima.join(common, "value").groupBy("node").agg(F.collect_set("value").alias("shared"))
+    return (nodes.join(shared, "node")
+            .withColumns({f"shared_{side}": F.array_intersect(side, "shared") for side in ("left", "right")})
+            .where("size(shared_left) > 0 and size(shared_right) > 0").drop("shared"))
+
+
+def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, attempt: int) -> DataFrame:
     """Pairs (a, b) of a bucket's members and its centre, where they are not in one component yet."""
     component = F.col("node")
     if groups is not None:
         members = members.join(groups, "node", "left")
         component = F.coalesce("component", "node")
-    members = members.select("node", "bucket", component.alias("component"))
+    members = members.select("node", "n_shingles", "bucket", component.alias("component"))
     order = F.xxhash64("node", "bucket", F.lit(attempt)) if attempt else F.xxhash64("node")
     centres = (members.groupBy("bucket")
-               .agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("centre"),
+               .agg(F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("bucket", "centre"))
-    near = members.join(centres, "bucket").where("component != centre.component")
-    if not attempt:  # nearly all members of a large group meet the same centre, once is enough
-        return (near.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("centre"))
+    near = (members.join(centres, "bucket").where("component != centre.component")
+            .where(100 * F.least("n_shingles", "centre.n_shingles")
+                   >= percent * F.greatest("n_shingles", "centre.n_shingles")))
+    if attempt < len(LONG_KEYS):  # here buckets are alike: one link to a component is enough
+        return (near.groupBy(F.col("node").alias("a"), "centre.component").agg(F.min("centre").alias("centre"))
                 .select("a", F.col("centre.node").alias("b")))
     return near.select(F.least("node", "centre.node").alias("a"),
                        F.greatest("node", "centre.node").alias("b")).distinct()
@@ -194,8 +210,11 @@ def _candidates(members: DataFrame, groups: DataFrame | None, attempt: int) -> D
 
 def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int, signed: DataFrame) -> DataFrame:
     """Enough confirmed links between nodes to connect whatever shares a bucket and is similar."""
-    nodes = signed.where("node is not null").dropDuplicates(["node"])
-    tables = _tables(nodes, (), minima)
+    nodes = _with_shared_minima(signed.where("node is not null")
+                                 .select("node", "n_shingles", "left", "right").dropDuplicates(["node"]))
+    tables = (nodes.select("node", "n_shingles", F.explode("shared_left").alias("left"), "shared_right")
+              .select("node", "n_shingles", "left", F.explode("shared_right").alias("right"))
+              .select("node", "n_shingles", F.xxhash64("left", "right").alias("bucket")))
     shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = tables.join(shared, "bucket").checkpoint()
     nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
@@ -205,7 +224,7 @@ def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int,
     while True:
         steps = LONG_KEYS[attempt] if attempt < len(LONG_KEYS) else ()
         buckets = _tables(nodes, steps, minima) if steps else members
-        found = _confirm(_candidates(buckets, groups, attempt), sets, percent).checkpoint()
+        found = _confirm(_candidates(buckets, groups, percent, attempt), sets, percent).checkpoint()
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links).checkpoint()

@@ -8,6 +8,7 @@ together.  Spark sorts by range, and each partition is cut into sequences that a
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -20,10 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from telemetron.llm.scan import scan_texts
-from telemetron.llm.words import LETTERS_FOLDED, hash_words
+from telemetron.llm.words import LETTERS_FOLDED, SPACED, hash_words, locate_words
 from telemetron.session import scratch_path
 
 _BUCKETS, _DIMENSIONS, _BITS = 256, 3, 16
+_BYTES_AT_ONCE = 8_000_000
 _PROJECTION = np.random.default_rng(1905).normal(size=(_BUCKETS, _DIMENSIONS))
 
 
@@ -67,26 +69,47 @@ def curve_keys(texts: Sequence[bytes | None]) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizer that never joins words across white space, with the ids of known words kept.
+    """A BPE tokenizer with the ids of known words kept.
+
+    It must not join words across white space, must lower-case them and must have nothing else
+    to change in a word of a-z.
 
     Most words of a corpus are common, so nearly all ids come from the table; it is emptied
     when it holds ``most`` words.  New words are tokenized together.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000, at_once: int = 5000) -> None:
+    def __init__(self, definition: str, most: int = 600_000, at_once: int = 5000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
         self.most, self.at_once = most, at_once
 
     def encode(self, texts: Sequence[bytes | None], end: int) -> list[bytes]:
         """Ids of each text and then ``end``, as little-endian numbers of ``kind``."""
-        last = np.array([end], dtype=self.kind).tobytes()
-        words = [_folded(text or b"").split() for text in texts]
+        last, out = np.array([end], dtype=self.kind).tobytes(), []
+        first, size = 0, 0
+        for after, text in enumerate(texts, start=1):
+            size += len(text or b"")
+            if size > _BYTES_AT_ONCE or after == len(texts):
+                out += [ids + last for ids in self._encode(texts[first:after])]
+                first, size = after, 0
+        return out
+
+    def _encode(self, texts: Sequence[bytes | None]) -> list[bytes]:
+        found = locate_words([_folded(text or b"") for text in texts], SPACED)
+        _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
+        words = [found.data[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[first].tolist())]
         if len(self.known) > self.most:
             self.known.clear()
-        self._learn(set().union(*words) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, own)) + last for own in words]
+        self._learn(set(words) - self.known.keys())
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // self.kind.itemsize
+        begins, own = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        flat = np.frombuffer(b"".join(ids), dtype=self.kind)
+        tokens = flat[np.repeat(begins - ends[:-1], own) + np.arange(ends[-1])]
+        return [tokens[a:b].tobytes() for a, b in zip(ends[found.bounds], ends[found.bounds[1:]])]
 
     def _learn(self, words: set[bytes]) -> None:
         # a full stop or comma after a letter or digit is always a token of its own
@@ -95,7 +118,10 @@ class WordTokenizer:
         letters, others = [], []
         for word in plain:
             text = word.decode()
-            (letters if text.isalpha() else others).append((word, text))
+            if word.isalpha() and word.islower():  # a-z only: nothing to normalize or split
+                self.known[word] = array(self.kind.char, [t.id for t in self.model.tokenize(text)]).tobytes()
+            else:
+                (letters if text.isalpha() else others).append((word, text))
         for first in range(0, len(letters), self.at_once):
             part = letters[first:first + self.at_once]
             found = self.tokenizer.encode(" ".join(text for _, text in part), add_special_tokens=False)

@@ -96,6 +96,17 @@ def _chunks(data: bytes):
         start = end
 
 
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: hashes, places in ``data`` and where each text's words begin."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 def hash_words(texts: Sequence[bytes | None], rule: WordRule,
                prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words begin.
@@ -103,16 +114,22 @@ def hash_words(texts: Sequence[bytes | None], rule: WordRule,
     The words of ``texts[i]`` are ``hashes[bounds[i]:bounds[i + 1]]``; a null text has none.
     With ``prefix``, only so many bytes of each word count.
     """
+    words = locate_words(texts, rule, prefix)
+    return words.hashes, words.bounds
+
+
+def locate_words(texts: Sequence[bytes | None], rule: WordRule, prefix: int | None = None) -> Words:
+    """Like ``hash_words``, with the place of every word in the joined texts."""
     data = b"\n".join(t or b"" for t in texts)
     lengths = np.fromiter((len(t or b"") + 1 for t in texts), dtype=np.int64, count=len(texts))
     text_starts = np.concatenate([[0], np.cumsum(lengths)])
     view = np.frombuffer(data, dtype=np.uint8)
-    places, hashes = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
+    parts = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64))]
     for start, end in _chunks(data):
-        starts, _, values = _hash_chunk(view[start:end], rule, prefix)
-        places.append(starts + start)
-        hashes.append(values)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), text_starts)
+        starts, ends, values = _hash_chunk(view[start:end], rule, prefix)
+        parts.append((starts + start, ends + start, values))
+    starts, ends, hashes = (np.concatenate(arrays) for arrays in zip(*parts))
+    return Words(hashes, np.searchsorted(starts, text_starts), data, starts, ends)
 
 
 def hash_ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
