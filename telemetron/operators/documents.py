@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetron.functions.jsontext import json_string, json_value_or_string
 from telemetron.functions.names import ENVELOPE_FIELDS, document_key, name_parts
-from telemetron.functions.timefmt import document_timestamp
+from telemetron.functions.timefmt import document_timestamp, utc_date
 from telemetron.operators.events import DOCUMENT_COLUMNS, EVENT_DOC_TYPE
 from telemetron.session import ensure_python_workers_import
 
@@ -86,7 +86,7 @@ def metric_documents_with_hosts(report: DataFrame, hosts: DataFrame, seq: Column
         metric_payload().alias("payload"), *keep)
 
 
-def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep: tuple[str, ...] = (),
+def to_bulk(docs: DataFrame, typed: bool = True, keep: tuple[str, ...] = (),
             timestamp_field: str = "timestamp") -> DataFrame:
     """Action line and document line of every document.
 
@@ -99,7 +99,7 @@ def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep
     is_event = F.col("doc_type") == EVENT_DOC_TYPE
     typed_action = F.to_json(F.struct(F.struct(F.col("doc_type").alias("_type")).alias("index")))
     action = F.when(is_event | F.lit(not typed), F.lit('{"index":{}}')).otherwise(typed_action)
-    envelope = F.to_json(F.struct(document_timestamp(F.col("timestamp"), session_zone).alias(timestamp_field),
+    envelope = F.to_json(F.struct(document_timestamp(F.col("timestamp")).alias(timestamp_field),
                                   *[F.col(c) for c in ENVELOPE_FIELDS[1:]]), {"ignoreNullFields": "false"})
     key = F.when(is_event, F.col("name")).otherwise(F.col("doc_type"))
     document = F.concat(F.expr("substring(_env, 1, length(_env) - 1)"), F.lit(","), json_string(key), F.lit(":"),
@@ -111,7 +111,7 @@ def to_bulk(docs: DataFrame, typed: bool = True, session_zone: str = "UTC", keep
 
 def with_date(docs: DataFrame) -> DataFrame:
     """Add ``date``, the UTC date of ``timestamp`` (null for a null timestamp)."""
-    return docs.withColumn("date", F.to_date(F.col("timestamp")))
+    return docs.withColumn("date", utc_date(F.col("timestamp")))
 
 
 def document_volume_by_day(index: DataFrame) -> DataFrame:

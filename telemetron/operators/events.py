@@ -104,6 +104,7 @@ def build_app_context(events: DataFrame) -> DataFrame:
     executors = (events.where(F.col("event_type") == PREFIX + "ExecutorAdded")
                  .select("log_id", "seq", _get(v, "$['Executor ID']", "string").alias("executorId"),
                          _get(v, "$['Executor Info'].Host", "string").alias("host"))
+                 .where(F.col("executorId") != DRIVER_EXECUTOR)  # a local-mode log adds its driver too
                  .groupBy("log_id", "executorId").agg(F.max(F.struct("seq", "host")).alias("_x")))
     driver_rows = apps.select("log_id", "applicationId", "applicationName",
                               F.lit(DRIVER_EXECUTOR).alias("executorId"), F.col("_driver_host").alias("hostName"))
@@ -183,7 +184,7 @@ def event_documents(events: DataFrame, context: DataFrame, keep_parsed: bool = F
                          "seq", "payload", *(["v"] if keep_parsed else []))
 
 
-def format_timestamps(routed: DataFrame, compat: bool = False, session_zone: str = "UTC") -> DataFrame:
+def format_timestamps(routed: DataFrame, compat: bool = False) -> DataFrame:
     """The document timestamp text of every routed event (week-based year when ``compat``)."""
     fmt = document_timestamp_week_year if compat else document_timestamp
-    return routed.select("log_id", "seq", fmt(F.col("time"), session_zone).alias("text"))
+    return routed.select("log_id", "seq", fmt(F.col("time")).alias("text"))

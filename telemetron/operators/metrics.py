@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.functions.names import name_parts
+from telemetron.operators.joins import join_checked
 from telemetron.operators.quantiles import REPORT_QUANTILES, exact_quantiles, weighted_quantiles
 from telemetron.operators.rates import RATE_COLUMNS, marks_rates
-from telemetron.operators.updates import as_timestamp, counted_updates
+from telemetron.operators.updates import counted_updates
 
 MOMENT_COLUMNS = ("min", "max", "mean", "stddev")
 QUANTILE_COLUMNS = tuple(label for label, _ in REPORT_QUANTILES)
@@ -29,19 +30,18 @@ NANOS_PER_MILLI = 1_000_000.0
 DEFAULT_DECAY = 0.015
 
 
-def decay_weight(ts, as_of, decay: float):
-    """``exp(-decay * seconds(as_of - ts))``."""
-    age = (F.unix_micros(as_timestamp(as_of)) - F.unix_micros(ts)) / 1_000_000.0
-    return F.exp(-F.lit(decay) * age)
+def decay_weight(ts: Column, latest: Column, decay: float) -> Column:
+    """``exp(-decay * seconds(latest - ts))``."""
+    return F.exp(-F.lit(decay) * (F.unix_micros(latest) - F.unix_micros(ts)) / 1_000_000.0)
 
 
 def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "value",
-                       scale: float | Column = 1.0, decay: float = 0.0, as_of=None) -> DataFrame:
+                       scale: float | Column = 1.0, decay: float = 0.0) -> DataFrame:
     """count, min, max, mean, stddev and p50..p999 of ``value / scale`` per group.
 
     With ``decay == 0`` all rows weigh the same: population standard deviation and the
     value at sorted index ``min(floor(q*n), n-1)``.  With ``decay > 0`` each row weighs
-    ``exp(-decay * age)``: weighted mean, weighted population deviation, and the last
+    ``exp(-decay * age)``, the age counted from the group's latest value: weighted mean, weighted population deviation, and the last
     sorted value whose preceding weight share is at most ``q``; count, min and max stay
     unweighted.  ``values`` must hold non-null bigint ``value``.  ``scale`` may be a column
     expression over the keys (e.g. a per-kind unit).
@@ -57,7 +57,11 @@ def value_distribution(values: DataFrame, keys: Sequence[str], value: str = "val
             F.count(F.lit(1)).alias("count"), F.min(scaled).alias("min"), F.max(scaled).alias("max"),
             F.avg(scaled).alias("mean"), F.stddev_pop(scaled).alias("stddev"))
     else:
-        weighted = values.withColumn("_w", decay_weight(F.col("ts"), as_of, decay))
+        # Only ratios of weights matter: measured from the series' latest value, none vanishes
+        # however long ago that was.
+        latest = values.groupBy(*keys).agg(F.max("ts").alias("_latest"))
+        weighted = (join_checked(values, latest, keys, "inner")
+                    .withColumn("_w", decay_weight(F.col("ts"), F.col("_latest"), decay)).drop("_latest"))
         first = weighted.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("count"), F.min(scaled).alias("min"), F.max(scaled).alias("max"),
             (F.sum(F.col("_w") * scaled) / F.sum("_w")).alias("mean"), F.sum("_w").alias("_W"))
@@ -99,7 +103,7 @@ def histograms_of(counted: DataFrame, as_of, decay: float = 0.0, scale: float =
     histograms = counted.where(F.col("kind") == "histogram")
     series = histograms.select("name").distinct()
     stats = value_distribution(histograms.where(F.col("value").isNotNull()), ["name"], "value",
-                               scale=scale, decay=decay, as_of=as_of)
+                               scale=scale, decay=decay)
     return _zero_filled(series, stats, ["name"], ("count",) + DISTRIBUTION_COLUMNS)
 
 
@@ -115,7 +119,7 @@ def timers_of(counted: DataFrame, as_of, decay: float = 0.0) -> DataFrame:
     timers = (counted.where((F.col("kind") == "timer") & F.col("value").isNotNull())
               .select("name", "ts", "value").persist(StorageLevel.MEMORY_AND_DISK))
     rates = marks_rates(timers.select("name", "ts", F.lit(1).cast("long").alias("marks")), ["name"], as_of)
-    dist = value_distribution(timers, ["name"], "value", scale=NANOS_PER_MILLI, decay=decay, as_of=as_of)
+    dist = value_distribution(timers, ["name"], "value", scale=NANOS_PER_MILLI, decay=decay)
     return rates.join(dist.drop("count"), "name").select("name", "count", *RATE_COLUMNS, *DISTRIBUTION_COLUMNS)
 
 
