@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,13 +107,25 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` of their union in common."""
     sketch = F.struct(F.size("shingles").alias("n"), F.transform(
         F.slice("shingles", 1, SKETCH), lambda x: F.shiftright(x, 32).cast("int")).alias("least"))
-    near = (pairs.join(sets.select(F.col("node").alias("a"), sketch.alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), sketch.alias("of_b")), "b")
-            .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b"))
-    both = (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+    near = (_join_nodes(pairs, sets.select("node", sketch.alias("sketch")))
+            .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b").checkpoint())
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return (_join_nodes(near, sets)
+            .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+
+
+def _join_nodes(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs with the values ``of_a`` and ``of_b`` of their nodes.
+
+    ``values`` are already dealt out by node, so only pairs move to find those of ``a``.  Very
+    many pairs may have the same ``b``: what they need is dealt out anew, by a key of its own,
+    which lets Spark split such a node's partition.
+    """
+    name = values.columns[1]
+    needed = values.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi").select(
+        F.bitwise_not("node").alias("key"), F.col(name).alias("of_b"))
+    return (pairs.join(values.select(F.col("node").alias("a"), F.col(name).alias("of_a")), "a")
+            .withColumn("key", F.bitwise_not("b")).join(needed, "key").drop("key"))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
@@ -123,7 +136,9 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shorter text) have at least ``percent`` of their union in common.  Returns ``key``, the
     ``keep`` columns, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept``, true
     for that row.  Links are always confirmed on whole sets.  A pair at exactly ``percent`` 75
-    shares no table with a chance of 3 in 100,000, more similar ones far less often.
+    shares no table with a chance of 3 in 100,000, more similar ones far less often.  Buckets
+    are searched around one member at a time, so a text that only a few members of a large
+    group resemble, each barely enough, can be left out of that group.
 
     A null text or one without words has no sequences and stands alone.  Rows with a null key
     take part in links; a group without any key has a null ``component_id`` and all its rows
@@ -201,8 +216,8 @@ def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, atte
     near = (members.join(centres, "bucket").where("component != centre.component")
             .where(100 * F.least("n_shingles", "centre.n_shingles")
                    >= percent * F.greatest("n_shingles", "centre.n_shingles")))
-    if attempt < len(LONG_KEYS):  # here buckets are alike: one link to a component is enough
-        return (near.groupBy(F.col("node").alias("a"), "centre.component").agg(F.min("centre").alias("centre"))
+    if not attempt:  # nearly all members of a large group meet the same centre, once is enough
+        return (near.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("centre"))
                 .select("a", F.col("centre.node").alias("b")))
     return near.select(F.least("node", "centre.node").alias("a"),
                        F.greatest("node", "centre.node").alias("b")).distinct()
@@ -218,7 +233,7 @@ def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int,
     shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = tables.join(shared, "bucket").checkpoint()
     nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
-    sets = _sets_of(docs, text, size, nodes.select("node")).checkpoint()
+    sets = _sets_of(docs, text, size, nodes.select("node")).persist(StorageLevel.MEMORY_AND_DISK)
     links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     groups, attempt = None, 0
     while True:
@@ -229,5 +244,6 @@ def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int,
             links = links.union(found)
             groups = connected_components(links).checkpoint()
         elif not steps:
+            sets.unpersist()
             return links
         attempt += 1

@@ -26,6 +26,7 @@ from telemetron.session import scratch_path
 
 _BUCKETS, _DIMENSIONS, _BITS = 256, 3, 16
 _BYTES_AT_ONCE = 8_000_000
+_MARKS = b".,;:!?*#$%&"
 _PROJECTION = np.random.default_rng(1905).normal(size=(_BUCKETS, _DIMENSIONS))
 
 
@@ -112,9 +113,13 @@ class WordTokenizer:
         return [tokens[a:b].tobytes() for a, b in zip(ends[found.bounds], ends[found.bounds[1:]])]
 
     def _learn(self, words: set[bytes]) -> None:
-        # a full stop or comma after a letter or digit is always a token of its own
-        marked = [w for w in words if len(w) > 1 and w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-        plain = words.difference(marked).union((w[:-1] for w in marked), (w[-1:] for w in marked)) - self.known.keys()
+        # marks after a letter or digit are tokenized apart from it
+        marked = {}
+        for word in words:
+            body = word.rstrip(_MARKS)
+            if body and len(body) < len(word) and (body[-1:].isalnum() or body[-1] > 127 and body.decode()[-1].isalpha()):
+                marked[word] = body, word[len(body):]
+        plain = words.difference(marked).union(*marked.values()) - self.known.keys()
         letters, others = [], []
         for word in plain:
             text = word.decode()
@@ -135,7 +140,7 @@ class WordTokenizer:
         for (word, _), found in zip(others, self.tokenizer.encode_batch_fast([text for _, text in others],
                                                                              add_special_tokens=False)):
             self.known[word] = np.array(found.ids, dtype=self.kind).tobytes()
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+        self.known.update((word, self.known[body] + self.known[marks]) for word, (body, marks) in marked.items())
 
 
 def _folded(text: bytes) -> bytes:
