@@ -3,8 +3,8 @@
 A table for candidate search needs a key that similar sets often share.  Here a text gets two
 small collections of minima, and every pair with one value from each is the key of a table: 8 +
 8 minima make 64 tables that would otherwise need 128.  Texts with equal sets are one node from
-the start.  In every table the members of a bucket are compared with one of them, never with
-each other; what is linked becomes one component, and buckets that still hold several
+the start.  In every table the members of a bucket are compared with a few of them, never all
+with each other; what is linked becomes one component, and buckets that still hold several
 components are searched again with other members at the centre until no link comes up.  The
 first searches use longer keys, made of more of the same minima: their buckets split texts that
 merely share a passage from real copies.
@@ -31,6 +31,9 @@ SKETCH = 64
 #: Steps that lengthen the keys of the first searches (see ``_tables``).
 LONG_KEYS = ((1, 2), (1, 3), (1,))
 
+#: Members of a bucket at the centre at once, in searches by the shortest keys.
+CENTRES = 4
+
 _FACTORS = np.random.Generator(np.random.PCG64(977)).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -148,7 +151,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = scan_texts(docs, text, (key, *keep), {"n_shingles": pa.int64(), "node": pa.int64(), "left": pa.list_(pa.int64()),
                                              "right": pa.list_(pa.int64())},
                         lambda texts: sign_texts(texts, size, minima)).checkpoint()
-    groups = connected_components(_all_links(docs, text, size, percent, minima, signed)).checkpoint()
+    groups = _linked_groups(docs, text, size, percent, minima, signed)
     rows = signed.select(key, *keep, "n_shingles", "node")
     ids = (rows.where("node is not null").groupBy("node").agg(F.min(key).alias("__least"))
            .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -202,20 +205,25 @@ def _with_shared_minima(nodes: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, attempt: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's members and its centre, where they are not in one component yet."""
+    """Pairs (a, b) of a bucket's members and its centres, where they are not in one component yet.
+
+    Long keys (the attempts before ``len(LONG_KEYS)``) take one centre, later ones ``CENTRES``.
+    """
     component = F.col("node")
     if groups is not None:
         members = members.join(groups, "node", "left")
         component = F.coalesce("component", "node")
     members = members.select("node", "n_shingles", "bucket", component.alias("component"))
-    order = F.xxhash64("node", "bucket", F.lit(attempt)) if attempt else F.xxhash64("node")
+    seeds = range(attempt * CENTRES, attempt * CENTRES + (1 if attempt < len(LONG_KEYS) else CENTRES))
+    orders = [F.xxhash64("node", "bucket", F.lit(seed)) if attempt else F.xxhash64("node") for seed in seeds]
+    least = [F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")) for order in orders]
     centres = (members.groupBy("bucket")
-               .agg(F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")).alias("centre"),
-                    F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low != high").select("bucket", "centre"))
-    near = (members.join(centres, "bucket").where("component != centre.component")
-            .where(100 * F.least("n_shingles", "centre.n_shingles")
-                   >= percent * F.greatest("n_shingles", "centre.n_shingles")))
+               .agg(F.array(*least).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low != high").select("bucket", "centres"))
+    own, part = F.col("n_shingles"), F.col("component")
+    comparable = F.filter("centres", lambda c: (c["component"] != part) & (
+        100 * F.least(own, c["n_shingles"]) >= percent * F.greatest(own, c["n_shingles"])))
+    near = members.join(centres, "bucket").select("node", F.explode(comparable).alias("centre"))
     if not attempt:  # nearly all members of a large group meet the same centre, once is enough
         return (near.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("centre"))
                 .select("a", F.col("centre.node").alias("b")))
@@ -223,8 +231,8 @@ def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, atte
                        F.greatest("node", "centre.node").alias("b")).distinct()
 
 
-def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int, signed: DataFrame) -> DataFrame:
-    """Enough confirmed links between nodes to connect whatever shares a bucket and is similar."""
+def _linked_groups(docs: DataFrame, text: str, size: int, percent: int, minima: int, signed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all nodes that confirmed links connect, see ``connected_components``."""
     nodes = _with_shared_minima(signed.where("node is not null")
                                  .select("node", "n_shingles", "left", "right").dropDuplicates(["node"]))
     tables = (nodes.select("node", "n_shingles", F.explode("shared_left").alias("left"), "shared_right")
@@ -234,16 +242,15 @@ def _all_links(docs: DataFrame, text: str, size: int, percent: int, minima: int,
     members = tables.join(shared, "bucket").checkpoint()
     nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
     sets = _sets_of(docs, text, size, nodes.select("node")).persist(StorageLevel.MEMORY_AND_DISK)
-    links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     groups, attempt = None, 0
     while True:
         steps = LONG_KEYS[attempt] if attempt < len(LONG_KEYS) else ()
         buckets = _tables(nodes, steps, minima) if steps else members
         found = _confirm(_candidates(buckets, groups, percent, attempt), sets, percent).checkpoint()
         if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links).checkpoint()
+            known = found.limit(0) if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = connected_components(known.union(found)).checkpoint()
         elif not steps:
             sets.unpersist()
-            return links
+            return groups if groups is not None else nodes.select("node", F.col("node").alias("component")).limit(0)
         attempt += 1
