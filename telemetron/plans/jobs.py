@@ -27,6 +27,7 @@ from telemetron.operators.updates import KINDS, counted_updates, filter_metrics
 from telemetron.session import scratch_path
 from telemetron.sinks import bulk as bk
 from telemetron.sinks import index as ix
+from telemetron.sinks.quarantine import quarantine
 from telemetron.sources import event_log as el
 from telemetron.sources import metric_csv as mc
 from telemetron.sources import tables as tb
@@ -38,8 +39,8 @@ COMPAT_HISTOGRAM_SCALE = 1_000_000.0
 
 def report_time(updates: DataFrame):
     """The close of the telemetry window: the end of the UTC hour of the latest update."""
-    latest = updates.agg(F.max("ts").alias("m")).select(
-        (F.date_trunc("hour", F.col("m")) + F.expr("INTERVAL 1 HOUR")).alias("t")).first()
+    latest = updates.agg(F.max("ts").alias("m")).select(  # on the number: some zones are half an hour off
+        F.timestamp_seconds(F.expr("(unix_seconds(m) div 3600 + 1) * 3600")).alias("t")).first()
     return latest["t"]
 
 
@@ -237,9 +238,9 @@ def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return el.read_event_log(tb.event_log_lines(spark, folder))
 
 
-def event_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event-log line that is not a readable listener event."""
-    return el.event_log_rejects(tb.event_log_lines(spark, folder))
+def event_log_rejects(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Quarantine every event-log line that is not a readable listener event; return the table."""
+    return quarantine(el.event_log_rejects(tb.event_log_lines(spark, folder)), _out(spark, rejects, "event-log-rejects"))
 
 
 def select_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,9 +346,9 @@ def read_metric_csv(spark: SparkSession, folder: str) -> DataFrame:
     return mc.read_metric_csv(tb.metric_csv_lines(spark, folder))
 
 
-def metric_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV metrics-sink lines that cannot become snapshot rows, with the reason."""
-    return mc.metric_csv_rejects(tb.metric_csv_lines(spark, folder))
+def metric_csv_rejects(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Quarantine CSV metrics-sink lines that cannot become snapshot rows, with the reason; return the table."""
+    return quarantine(mc.metric_csv_rejects(tb.metric_csv_lines(spark, folder)), _out(spark, rejects, "metric-csv-rejects"))
 
 
 def latest_metric_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,22 +358,16 @@ def latest_metric_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- documents
 
-def _names(report_like: DataFrame, hosts: DataFrame) -> DataFrame:
-    return cx.metrics_with_host(cx.split_metric_names(report_like), hosts)
-
-
 def metric_documents(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """One report's rows as index documents."""
     updates, as_of = _updates(spark, folder, as_of)
     report = build_report(updates, as_of)
-    return dc.metric_documents(report, _names(report, _hosts(spark, folder)))
-
-
+    return dc.metric_documents_with_hosts(report, _hosts(spark, folder))
 
 def csv_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid CSV snapshot line as a metric document (``seq`` is its line number)."""
     snapshots = read_metric_csv(spark, folder)
-    return dc.metric_documents(snapshots, _names(snapshots, _hosts(spark, folder)), seq=F.col("line_no"))
+    return dc.metric_documents_with_hosts(snapshots, _hosts(spark, folder), seq=F.col("line_no"))
 
 
 def all_documents(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -411,15 +406,19 @@ def document_volume_by_day(spark: SparkSession, folder: str, out: str | None = N
     return dc.document_volume_by_day(write_index(spark, folder, out))
 
 
-def event_log_to_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load all event logs into the document table; return the table."""
+def event_log_to_index(spark: SparkSession, folder: str, out: str | None = None,
+                       rejects: str | None = None) -> DataFrame:
+    """Load all event logs into the document table; return the table; bad lines go to ``rejects``."""
+    event_log_rejects(spark, folder, rejects)
     path = _out(spark, out, "index")
     ix.write_index(event_documents(spark, folder), path)
     return ix.read_index(spark, path)
 
 
-def metric_csv_to_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Load all CSV metrics-sink snapshots into the document table; return the table."""
+def metric_csv_to_index(spark: SparkSession, folder: str, out: str | None = None,
+                        rejects: str | None = None) -> DataFrame:
+    """Load all CSV metrics-sink snapshots into the document table; return the table; bad lines go to ``rejects``."""
+    metric_csv_rejects(spark, folder, rejects)
     path = _out(spark, out, "index")
     ix.write_index(csv_documents(spark, folder), path)
     return ix.read_index(spark, path)
@@ -441,14 +440,14 @@ def _event_batches(spark, folder, max_docs=bt.MAX_DOCS):
 def _report_batches(spark, folder, as_of=None):
     updates, as_of = _updates(spark, folder, as_of)
     report = build_report(updates, as_of)
-    docs = dc.metric_documents(report, _names(report, _hosts(spark, folder)), keep=("position",))
+    docs = dc.metric_documents_with_hosts(report, _hosts(spark, folder), keep=("position",))
     bulk = dc.to_bulk(docs.withColumn("order", F.col("position")), keep=("executorId", "timestamp", "order"))
     return bt.metric_bulk_batches(bulk)
 
 
 def _csv_batches(spark, folder):
     snapshots = read_metric_csv(spark, folder)
-    docs = dc.metric_documents(snapshots, _names(snapshots, _hosts(spark, folder)), seq=F.col("line_no"),
+    docs = dc.metric_documents_with_hosts(snapshots, _hosts(spark, folder), seq=F.col("line_no"),
                                keep=("kind",))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     bulk = dc.to_bulk(docs.withColumn("order", F.struct(rank.alias("k"), F.col("name").alias("n"))),
@@ -456,13 +455,17 @@ def _csv_batches(spark, folder):
     return bt.metric_bulk_batches(bulk)
 
 
-def event_log_to_bulk_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Event logs as bulk bodies batched by size, age and application end, one file each."""
+def event_log_to_bulk_files(spark: SparkSession, folder: str, out: str | None = None,
+                            rejects: str | None = None) -> DataFrame:
+    """Event logs as bulk bodies batched by size, age and application end, one file each; bad lines go to ``rejects``."""
+    event_log_rejects(spark, folder, rejects)
     return bk.write_bulk_files(_event_batches(spark, folder), _out(spark, out, "bulk"))
 
 
-def metric_csv_to_bulk_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """CSV snapshots as one bulk body per process and report time, one file each."""
+def metric_csv_to_bulk_files(spark: SparkSession, folder: str, out: str | None = None,
+                             rejects: str | None = None) -> DataFrame:
+    """CSV snapshots as one bulk body per process and report time, one file each; bad lines go to ``rejects``."""
+    metric_csv_rejects(spark, folder, rejects)
     return bk.write_bulk_files(_csv_batches(spark, folder), _out(spark, out, "bulk"))
 
 
@@ -481,4 +484,4 @@ def write_bulk_files(spark: SparkSession, folder: str, out: str | None = None) -
 def deliver_bulk(spark: SparkSession, folder: str, send=None) -> DataFrame:
     """Hand every event and metric batch to ``send`` on the executors (files by default)."""
     batches = _event_batches(spark, folder).unionByName(_report_batches(spark, folder))
-    return bk.deliver_bulk(batches, send if send is not None else bk.FileSender(_out(spark, None, "delivered")))
+    return bk.deliver_bulk(batches, send) if send else bk.write_bulk_files(batches, _out(spark, None, "delivered"))

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # an event that repeats a key is still an event
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from telemetron.operators.documents import metric_documents_with_hosts
-from telemetron.sources.metric_csv import classify_with_kind, header_kind, snapshot_rows
+from telemetron.sources.metric_csv import classify_with_kind, header_kind, reject_rows, snapshot_rows
 from telemetron.session import ensure_python_workers_import
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
@@ -56,6 +56,11 @@ def snapshot_stream(lines: DataFrame) -> DataFrame:
     return snapshot_rows(classified_stream(lines))
 
 
+def reject_stream(lines: DataFrame) -> DataFrame:
+    """The streaming counterpart of ``metric_csv_rejects``."""
+    return reject_rows(classified_stream(lines))
+
+
 def document_stream(lines: DataFrame, hosts: DataFrame) -> DataFrame:
     """Metric documents of CSV snapshots, stamped from the static resolved inventory."""
     return metric_documents_with_hosts(snapshot_stream(lines), hosts, seq=F.col("line_no"))

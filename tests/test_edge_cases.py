@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from telemetron.functions.timefmt import document_timestamp, document_timestamp_week_year, utc_date
 from telemetron.operators.events import build_app_context
+from telemetron.functions.jsontext import json_value_or_string
 from telemetron.operators.metrics import value_distribution
+from telemetron.plans import jobs
+from telemetron.sinks.bulk import deliver_bulk, write_bulk_files
 from telemetron.sources.event_log import parsed_events
 from telemetron.sources.metric_csv import metric_csv_rejects, read_metric_csv
 
@@ -59,3 +62,58 @@ def test_decayed_summary_of_a_series_idle_for_a_week(spark):
     values = spark.createDataFrame(rows, "name string, value long, ts timestamp")
     found = {r["name"]: r for r in value_distribution(values, ["name"], decay=0.015).collect()}
     assert 2 < found["idle"]["mean"] < 2.1 and found["idle"]["count"] == 3 and found["live"]["mean"] == 7
+
+
+def test_gauge_text_stays_on_one_line(spark):
+    texts = ['{\n "a": 1,\r\n "b": "x\\ny"}', "up\u2028down\nand [on]", "NaN", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", json_value_or_string(F.col("t")).alias("json")).orderBy("i").collect()
+    assert all("\n" not in r["json"] for r in found)
+    assert [json.loads(r["json"]) for r in found] == [{"a": 1, "b": "x\ny"}, texts[1], "NaN", None]
+
+
+def test_an_event_that_repeats_a_key_is_read(spark):
+    lines = spark.createDataFrame([("eventlog_v2_a/events_1_a.zstd", 0, '{"Event":"X","a":1,"a":2}')],
+                                  "path string, line_no long, line string")
+    assert parsed_events(lines).count() == 1
+
+
+def test_bodies_are_written_whole_and_once(spark, tmp_path):
+    bodies = {"a1": '{"index":{}}\n{"x":"\u00e9"}\n', "b2": '{"index":{}}\n{}\n{"index":{}}\n{}\n'}
+    batches = spark.createDataFrame([(k, "spark/_bulk", v.count("\n") // 2, v) for k, v in bodies.items()],
+                                    "batch_id string, endpoint string, docs int, body string")
+    for _ in range(2):  # the second run is a replay
+        statuses = write_bulk_files(batches, str(tmp_path / "out"))
+        assert {r["batch_id"]: (r["body"], r["status"]) for r in statuses.collect()} == {
+            k: (v, "written") for k, v in bodies.items()}
+        files = [p for p in (tmp_path / "out").rglob("*.txt") if not p.name.startswith(".")]
+        assert {p.parent.name.removeprefix("batch_id="): p.read_bytes().decode() for p in files} == bodies
+        assert len(files) == 2
+
+
+def test_a_sender_is_called_once_whatever_is_done_with_the_statuses(spark, tmp_path):
+    log = str(tmp_path / "calls")
+
+    def send(endpoint, batch_id, body):
+        with open(log, "a") as out:
+            out.write(batch_id + "\n")
+        return "ok"
+
+    batches = spark.createDataFrame([("a", "e", 1, "b")], "batch_id string, endpoint string, docs int, body string")
+    statuses = deliver_bulk(batches, send)
+    assert statuses.count() == 1 and statuses.collect()[0]["status"] == "ok"
+    with open(log) as calls:
+        assert calls.read() == "a\n"
+
+
+def test_jobs_keep_bad_lines(spark, tmp_path):
+    lines = ["t,count", "1772409600,5", "1772409610,x", "1772409620,6,7", "17724096"]
+    spark.createDataFrame([("a.1.x.csv", i, line) for i, line in enumerate(lines)],
+                          "file_name string, line_no long, line string").write.parquet(str(tmp_path / "metric_csv.parquet"))
+    spark.createDataFrame([("a", "1", "h", "n", 1, datetime(2026, 3, 2))],
+                          "application_id string, executor_id string, host_name string, application_name string, "
+                          "cores int, registered_at timestamp").write.parquet(str(tmp_path / "executor_inventory.parquet"))
+    documents = jobs.metric_csv_to_index(spark, str(tmp_path), str(tmp_path / "index"), str(tmp_path / "rejects")).collect()
+    assert [(r["seq"], r["payload"], r["hostName"]) for r in documents] == [(1, "5", "h")]
+    bad = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert {r["line_no"]: r["reason"] for r in bad} == {2: "unparseable", 3: "field_count", 4: "field_count"}
