@@ -175,78 +175,80 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     return join_checked(marked, gone, [key, "__content"], "left_anti").select(*docs.columns)
 
 
-def _tables(nodes: DataFrame, steps: tuple[int, ...], minima: int) -> DataFrame:
-    """The bucket of every node in every table, whose key is a value from each collection.
+def _with_shared_values(nodes: DataFrame) -> DataFrame:
+    """Nodes whose ``left`` and ``right`` both have values that other components have too, cut down to those.
 
-    A value is a minimum together with those so many places further on: longer
-    keys, and buckets that hold little but similar texts.
+    Texts meet in a table only if they share both values of its key, so most texts drop out
+    before the tables are made.
     """
-    def values(side: str):
-        return F.array(*(F.xxhash64(*(F.get(side, F.lit((i + step) % minima)) for step in (0, *steps)))
-                         for i in range(minima)))
-
-    return (nodes.select("node", "n_shingles", F.explode(values("left")).alias("left"), values("right").alias("right"))
-            .select("node", "n_shingles", "left", F.explode("right").alias("right"))
-            .select("node", "n_shingles", F.xxhash64("left", "right").alias("bucket")))
+    values = nodes.select("node", "component", F.explode(F.concat("left", "right")).alias("value"))
+    common = (values.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low != high").select("value"))
+    shared = values.select("node", "value").join(common, "value").groupBy("node").agg(F.collect_set("value").alias("shared"))
+    return (nodes.join(shared, "node")
+            .withColumns({side: F.array_intersect(side, "shared") for side in ("left", "right")})
+            .where("size(left) > 0 and size(right) > 0").drop("shared"))
 
 
-def _with_shared_minima(nodes: DataFrame) -> DataFrame:
-    """Nodes that have minima of both collections in common with others, and which those are.
+def _tables(nodes: DataFrame, groups: DataFrame | None, steps: tuple[int, ...], minima: int) -> DataFrame:
+    """The bucket of every node in every table where it can meet another component.
 
-    Two texts meet in a table only if they share both values of its key, so most texts drop out
-    before the tables are made.
+    A table's key is a value from each collection.  A value is a minimum together with those so
+    many places further on: longer keys, and buckets that hold little but similar texts.
     """
-    minima = nodes.select("node", F.explode(F.concat("left", "right")).alias("value"))
-    common = minima.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    shared = minima.join(common, "value").groupBy("node").agg(F.collect_set("value").alias("shared"))
-    return (nodes.join(shared, "node")
-            .withColumns({f"shared_{side}": F.array_intersect(side, "shared") for side in ("left", "right")})
-            .where("size(shared_left) > 0 and size(shared_right) > 0").drop("shared"))
+    def values(side: str):
+        return F.array(*(F.xxhash64(*(F.get(side, F.lit((i + step) % minima)) for step in (0, *steps)))
+                         for i in range(minima)))
+
+    component = F.col("node")
+    if groups is not None:
+        nodes, component = nodes.join(groups, "node", "left"), F.coalesce("component", "node")
+    nodes = nodes.withColumn("component", component)
+    if steps:
+        nodes = nodes.withColumns({side: values(side) for side in ("left", "right")})
+    return (_with_shared_values(nodes).checkpoint()
+            .select("node", "n_shingles", "component", F.explode("left").alias("left"), "right")
+            .select("node", "n_shingles", "component", "left", F.explode("right").alias("right"))
+            .select("node", "n_shingles", "component", F.xxhash64("left", "right").alias("bucket")))
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, percent: int, attempt: int) -> DataFrame:
+def _candidates(members: DataFrame, percent: int, attempt: int) -> DataFrame:
     """Pairs (a, b) of a bucket's members and its centres, where they are not in one component yet.
 
     Long keys (the attempts before ``len(LONG_KEYS)``) take one centre, later ones ``CENTRES``.
+    Every component of a bucket is as likely to have the centre, whatever its size: a text
+    beside a large group soon is the centre itself and meets all members of the group.
     """
-    component = F.col("node")
-    if groups is not None:
-        members = members.join(groups, "node", "left")
-        component = F.coalesce("component", "node")
-    members = members.select("node", "n_shingles", "bucket", component.alias("component"))
     seeds = range(attempt * CENTRES, attempt * CENTRES + (1 if attempt < len(LONG_KEYS) else CENTRES))
-    orders = [F.xxhash64("node", "bucket", F.lit(seed)) if attempt else F.xxhash64("node") for seed in seeds]
-    least = [F.min(F.struct(order.alias("order"), "node", "n_shingles", "component")) for order in orders]
+    orders = [F.struct(F.xxhash64("component", "bucket", F.lit(seed)), F.xxhash64("node", F.lit(seed))) if attempt
+              else F.xxhash64("node") for seed in seeds]
+    centre = F.struct("node", "n_shingles", "component")
     centres = (members.groupBy("bucket")
-               .agg(F.array(*least).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .agg(F.array(*(F.min_by(centre, order) for order in orders)).alias("centres"),
+                    F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("bucket", "centres"))
     own, part = F.col("n_shingles"), F.col("component")
     comparable = F.filter("centres", lambda c: (c["component"] != part) & (
         100 * F.least(own, c["n_shingles"]) >= percent * F.greatest(own, c["n_shingles"])))
     near = members.join(centres, "bucket").select("node", F.explode(comparable).alias("centre"))
     if not attempt:  # nearly all members of a large group meet the same centre, once is enough
-        return (near.groupBy(F.col("node").alias("a")).agg(F.min("centre").alias("centre"))
-                .select("a", F.col("centre.node").alias("b")))
+        return (near.groupBy(F.col("node").alias("a"))
+                .agg(F.min_by("centre.node", F.xxhash64("centre.node")).alias("b")))
     return near.select(F.least("node", "centre.node").alias("a"),
                        F.greatest("node", "centre.node").alias("b")).distinct()
 
 
 def _linked_groups(docs: DataFrame, text: str, size: int, percent: int, minima: int, signed: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes that confirmed links connect, see ``connected_components``."""
-    nodes = _with_shared_minima(signed.where("node is not null")
-                                 .select("node", "n_shingles", "left", "right").dropDuplicates(["node"]))
-    tables = (nodes.select("node", "n_shingles", F.explode("shared_left").alias("left"), "shared_right")
-              .select("node", "n_shingles", "left", F.explode("shared_right").alias("right"))
-              .select("node", "n_shingles", F.xxhash64("left", "right").alias("bucket")))
-    shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = tables.join(shared, "bucket").checkpoint()
-    nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").checkpoint()
+    nodes = (signed.where("node is not null").select("node", "n_shingles", "left", "right").dropDuplicates(["node"]))
+    meeting = _with_shared_values(nodes.withColumn("component", F.col("node"))).select("node")
+    nodes = nodes.join(meeting, "node", "left_semi").checkpoint()
     sets = _sets_of(docs, text, size, nodes.select("node")).persist(StorageLevel.MEMORY_AND_DISK)
     groups, attempt = None, 0
     while True:
         steps = LONG_KEYS[attempt] if attempt < len(LONG_KEYS) else ()
-        buckets = _tables(nodes, steps, minima) if steps else members
-        found = _confirm(_candidates(buckets, groups, percent, attempt), sets, percent).checkpoint()
+        members = _tables(nodes, groups, steps, minima)
+        found = _confirm(_candidates(members, percent, attempt), sets, percent).checkpoint()
         if not found.isEmpty():
             known = found.limit(0) if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = connected_components(known.union(found)).checkpoint()
