@@ -26,7 +26,7 @@ from telemetron.operators.joins import join_checked
 from telemetron.session import checkpoint_dir
 
 #: Smallest shingles of a set that stand for it before whole sets are compared.
-SKETCH = 64
+SKETCH = 128
 
 #: Steps that lengthen the keys of the first searches (see ``_tables``).
 LONG_KEYS = ((1, 2), (1, 3), (1,))
@@ -95,7 +95,7 @@ def _may_be_similar(a: str, b: str, percent: int):
     """Column: whether two sets can have ``percent`` of their union in common, by their sketches.
 
     Up to the lower of both sketches' ends the sketches are complete, so they show a random
-    part of the union, of SKETCH shingles or more.  Similar sets fall below the limit, 25 points
+    part of the union, of SKETCH shingles or more.  Similar sets fall below the limit, 18 points
     less than asked for, about twice in a million times.
     """
     size_a, size_b, least_a, least_b = (F.col(f"{side}.{name}") for name in ("n", "least") for side in (a, b))
@@ -103,7 +103,7 @@ def _may_be_similar(a: str, b: str, percent: int):
     end = F.coalesce(F.least(*ends), F.lit((1 << 31) - 1))
     common = F.size(F.array_intersect(least_a, least_b))
     union = sum(F.size(F.filter(least, lambda x: x <= end)) for least in (least_a, least_b)) - common
-    return 100 * common >= (percent - 25) * union
+    return 100 * common >= (percent - 18) * union
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
