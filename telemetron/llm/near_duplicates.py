@@ -3,15 +3,19 @@
 A table for candidate search needs a key that similar sets often share.  Here a text gets two
 small collections of minima, and every pair with one value from each is the key of a table: 8 +
 8 minima make 64 tables that would otherwise need 128.  Texts with equal sets are one node from
-the start.  In every table the members of a bucket are compared with a few of them, never all
-with each other; what is linked becomes one component, and buckets that still hold several
-components are searched again with other members at the centre until no link comes up.  The
-first searches use longer keys, made of more of the same minima: their buckets split texts that
-merely share a passage from real copies.
+the start.  In every table the members of a bucket are compared with one of them, never all
+with each other, and what is linked becomes one component.  These searches use long keys, made
+of several minima: their buckets split texts that merely share a passage from real copies.
+
+Texts on one template can fill a bucket without being linked, and a centre says little about the
+others.  So the last search, by single minima, leaves none out: every text that still shares a
+bucket with other components meets all those that have one of its rarest shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -23,16 +27,16 @@ from telemetron.llm.components import connected_components
 from telemetron.llm.scan import scan_texts
 from telemetron.llm.words import SPACED_FOLDED, hash_ngrams, hash_words, mix
 from telemetron.operators.joins import join_checked
-from telemetron.session import checkpoint_dir
+from telemetron.session import checkpoint_dir, ensure_python_workers_import
 
 #: Smallest shingles of a set that stand for it before whole sets are compared.
 SKETCH = 128
 
-#: Steps that lengthen the keys of the first searches (see ``_tables``).
+#: Steps that lengthen the keys of the searches around a centre (see ``_tables``).
 LONG_KEYS = ((1, 2), (1, 3), (1,))
 
-#: Members of a bucket at the centre at once, in searches by the shortest keys.
-CENTRES = 4
+#: Shingles, about so many, of a sample of texts that tells common ones from rare ones.
+SAMPLED = 1 << 21
 
 _FACTORS = np.random.Generator(np.random.PCG64(977)).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -139,9 +143,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shorter text) have at least ``percent`` of their union in common.  Returns ``key``, the
     ``keep`` columns, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept``, true
     for that row.  Links are always confirmed on whole sets.  A pair at exactly ``percent`` 75
-    shares no table with a chance of 3 in 100,000, more similar ones far less often.  Buckets
-    are searched around one member at a time, so a text that only a few members of a large
-    group resemble, each barely enough, can be left out of that group.
+    shares no table with a chance of 3 in 100,000, more similar ones far less often; all that
+    share one are found.
 
     A null text or one without words has no sequences and stands alone.  Rows with a null key
     take part in links; a group without any key has a null ``component_id`` and all its rows
@@ -213,24 +216,20 @@ def _tables(nodes: DataFrame, groups: DataFrame | None, steps: tuple[int, ...],
 
 
 def _candidates(members: DataFrame, percent: int, attempt: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's members and its centres, where they are not in one component yet.
+    """Pairs (a, b) of a bucket's members and its centre, where they are not in one component yet.
 
-    Long keys (the attempts before ``len(LONG_KEYS)``) take one centre, later ones ``CENTRES``.
     Every component of a bucket is as likely to have the centre, whatever its size: a text
     beside a large group soon is the centre itself and meets all members of the group.
     """
-    seeds = range(attempt * CENTRES, attempt * CENTRES + (1 if attempt < len(LONG_KEYS) else CENTRES))
-    orders = [F.struct(F.xxhash64("component", "bucket", F.lit(seed)), F.xxhash64("node", F.lit(seed))) if attempt
-              else F.xxhash64("node") for seed in seeds]
-    centre = F.struct("node", "n_shingles", "component")
+    order = (F.struct(F.xxhash64("component", "bucket", F.lit(attempt)), F.xxhash64("node", F.lit(attempt))) if attempt
+             else F.xxhash64("node"))
     centres = (members.groupBy("bucket")
-               .agg(F.array(*(F.min_by(centre, order) for order in orders)).alias("centres"),
+               .agg(F.min_by(F.struct("node", "n_shingles", "component"), order).alias("centre"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low != high").select("bucket", "centres"))
-    own, part = F.col("n_shingles"), F.col("component")
-    comparable = F.filter("centres", lambda c: (c["component"] != part) & (
-        100 * F.least(own, c["n_shingles"]) >= percent * F.greatest(own, c["n_shingles"])))
-    near = members.join(centres, "bucket").select("node", F.explode(comparable).alias("centre"))
+               .where("low != high").select("bucket", "centre"))
+    own, other = F.col("n_shingles"), F.col("centre.n_shingles")
+    near = members.join(centres, "bucket").where((F.col("centre.component") != F.col("component")) & (
+        100 * F.least(own, other) >= percent * F.greatest(own, other)))
     if not attempt:  # nearly all members of a large group meet the same centre, once is enough
         return (near.groupBy(F.col("node").alias("a"))
                 .agg(F.min_by("centre.node", F.xxhash64("centre.node")).alias("b")))
@@ -238,21 +237,102 @@ def _candidates(members: DataFrame, percent: int, attempt: int) -> DataFrame:
                        F.greatest("node", "centre.node").alias("b")).distinct()
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the members of buckets that hold several components."""
+    buckets = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low != high").select("bucket"))
+    return members.join(buckets, "bucket", "left_semi").select("node", "component").distinct().checkpoint()
+
+
+def _common_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts of a sample have, sorted, and how many texts have each."""
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(total // SAMPLED + 1)) == 0)
+    found = (sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").cast("int").alias("n")).where("n > 1").toPandas().sort_values("shingle"))
+    return found["shingle"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int32)
+
+
+def _rarest_shingles(sets: DataFrame, percent: int, common, wanted=None) -> DataFrame:
+    """The rarest shingles of every set, as many as similar sets must have one of in common.
+
+    ``rest`` is the number of the set's shingles from this one on, the most that it can share
+    with a set whose first common shingle this is.  ``wanted``, a Bloom filter, leaves out others.
+    """
+    ensure_python_workers_import(sets.sparkSession)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts = common.value
+        for batch in batches:
+            rows, found, rests = [], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+            for own in batch.column(2):
+                own = own.values.to_numpy()
+                frequency = np.zeros(len(own), dtype=np.int32)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    frequency = np.where(known[at] == own, counts[at], 0)
+                first = np.lexsort((own, frequency))[:len(own) * (100 - percent) // 100 + 1]
+                rest = len(own) - np.arange(len(first))
+                if wanted is not None:
+                    hit = may_contain(wanted.value, own[first].view(np.uint64))
+                    first, rest = first[hit], rest[hit]
+                rows.append(len(first))
+                found.append(own[first])
+                rests.append(rest)
+            row = np.repeat(np.arange(len(rows)), rows)
+            size = np.fromiter((len(own) for own in batch.column(2)), dtype=np.int64, count=len(rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                 pa.array(size[row]), pa.array(np.concatenate(rests))],
+                names=["shingle", "node", "component", "n", "rest"])
+
+    return sets.select("node", "component", "shingles").mapInArrow(
+        pick, "shingle long, node long, component long, n long, rest long")
+
+
+def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``nodes`` in different components that can be similar.
+
+    Shingles are in one order for all sets, rare ones first.  Then the first shingle that two
+    similar sets share is near the start of both, and nearer in the smaller one, where texts on a
+    template have shingles of their own.  The order only decides how many pairs come up, so a
+    sample is enough for it.
+    """
+    context = sets.sparkSession.sparkContext
+    sets = sets.join(nodes.select("node", "component"), "node")
+    common = context.broadcast(_common_shingles(sets))
+    shared = (_rarest_shingles(sets, percent, common).groupBy("shingle")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"))
+    wanted = context.broadcast(bloom_filter(shared.select("shingle").checkpoint()))
+    rows = _rarest_shingles(sets, percent, common, wanted).checkpoint()
+    # Members of a shingle's largest component only meet others, never each other.
+    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+               .groupBy("shingle").agg(F.max_by("component", "members").alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").select("shingle", "largest"))
+    rows = rows.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest")).drop("largest")
+    smaller = (rows.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n"))
+               .withColumn("inside", F.explode(F.when(F.col("inside"), F.array(F.lit(False)))
+                                               .otherwise(F.array(F.lit(False), F.lit(True))))))
+    a, b = smaller.alias("a"), rows.alias("b")
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.inside") == F.col("b.inside"))
+                   & (F.col("a.component") != F.col("b.component")) & (F.col("a.n") <= F.col("b.n"))
+                   & ((100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))))
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
+
+
 def _linked_groups(docs: DataFrame, text: str, size: int, percent: int, minima: int, signed: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes that confirmed links connect, see ``connected_components``."""
     nodes = (signed.where("node is not null").select("node", "n_shingles", "left", "right").dropDuplicates(["node"]))
     meeting = _with_shared_values(nodes.withColumn("component", F.col("node"))).select("node")
     nodes = nodes.join(meeting, "node", "left_semi").checkpoint()
     sets = _sets_of(docs, text, size, nodes.select("node")).persist(StorageLevel.MEMORY_AND_DISK)
-    groups, attempt = None, 0
-    while True:
-        steps = LONG_KEYS[attempt] if attempt < len(LONG_KEYS) else ()
+    groups = None
+    for attempt, steps in enumerate((*LONG_KEYS, ())):
         members = _tables(nodes, groups, steps, minima)
-        found = _confirm(_candidates(members, percent, attempt), sets, percent).checkpoint()
+        pairs = _candidates(members, percent, attempt) if steps else _remaining_pairs(_unsettled(members), sets, percent)
+        found = _confirm(pairs, sets, percent).checkpoint()
         if not found.isEmpty():
             known = found.limit(0) if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = connected_components(known.union(found)).checkpoint()
-        elif not steps:
-            sets.unpersist()
-            return groups if groups is not None else nodes.select("node", F.col("node").alias("component")).limit(0)
-        attempt += 1
+    sets.unpersist()
+    return groups if groups is not None else nodes.select("node", F.col("node").alias("component")).limit(0)

@@ -92,6 +92,16 @@ def test_groups_of_real_rows(spark, sf001):
     assert found == brute_force([tuple(r) for r in docs.collect()])
 
 
+def test_pairs_among_unlinked_texts_on_one_template(spark):
+    """Texts made up for the test: 70% alike through a template, and 100 pairs among them 82% alike."""
+    template = " ".join(f"form{i}" for i in range(169))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(i, f"{template} {own(i, 35)}") for i in range(3000)]
+    rows += [(10_000 + i, f"{template} {own(f'pair{i // 2}', 15)} {own(f'one{i}', 20)}") for i in range(200)]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 if i >= 10_000 else i for i, _ in rows}
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
