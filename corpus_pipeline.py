@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that their source repeats; copies of whole documents stay whole."""
-    return (drop_boilerplate(docs, most_lost=0.5)
+    """Documents without lines that their source repeats; copies of a document do not count as repeats."""
+    return (drop_boilerplate(docs, count_copies=False)
             .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 

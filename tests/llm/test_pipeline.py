@@ -25,6 +25,17 @@ def test_every_stage_takes_effect(spark, sf001):
     assert packed.agg(F.countDistinct("doc_id")).first()[0] == len(left - {None})
 
 
+def test_short_documents_lose_repeated_lines_and_copies_stay(spark):
+    """Documents made up for the test: a notice longer than the rest of each, and copies of one document."""
+    notice, copy = "please accept all of our made-up cookies", "first line of a copy\nits second line"
+    rows = [(i, f"{notice}\nown {i}") for i in range(20)] + [(i, copy) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "'s' as source", "cast(length(text) as long) as n_chars")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    left = {i: f"own {i}" if i < 20 else copy for i in range(40)}
+    assert found == {i: (text, len(text)) for i, text in left.items()}
+
+
 def test_stages_take_empty_tables(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
