@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from telemetron.llm import (
     boilerplate,
     decontamination,
+    filter_audit,
+    language_id,
     language_model,
     licenses,
     near_duplicates,
@@ -106,3 +108,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the documents never takes part in training."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.train_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from every language, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
