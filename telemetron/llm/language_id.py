@@ -84,7 +84,7 @@ def ngram_buckets(text: bytes | None, buckets: int) -> Iterator[np.ndarray]:
         yield np.concatenate(found)
 
 
-def train_language_model(docs: DataFrame, text: str = "text", language: str = "lang", buckets: int = 1 << 16,
+def train_language_id(docs: DataFrame, text: str = "text", language: str = "lang", buckets: int = 1 << 16,
                          smoothing: float = 0.5) -> LanguageModel:
     """Count the n-grams of all rows of ``docs`` that have a language.
 

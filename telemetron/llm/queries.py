@@ -114,7 +114,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of the documents never takes part in training."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = language_id.train_language_model(docs.where(~held_out))
+    model = language_id.train_language_id(docs.where(~held_out))
     return language_id.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from telemetron.llm.language_id import identify_languages, ngram_buckets, train_language_model
+from telemetron.llm.language_id import identify_languages, ngram_buckets, train_language_id
 from telemetron.llm.queries import document_languages
 
 
@@ -19,11 +19,11 @@ def test_texts_without_letters_and_empty_tables(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "en"), (4, "12 + 3!", "de"), (None, "Die", None),
             (5, "THE", None), (5, "THE", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("language", F.lit(1))
-    model = train_language_model(docs)
+    model = train_language_id(docs)
     assert model.languages == ["de", "en"]
     found = sorted((r["doc_id"] or 0, r["language"]) for r in identify_languages(docs, model).collect())
     assert found == [(0, "de"), (1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "en"), (5, "en")]
-    nothing = train_language_model(docs.limit(0))
+    nothing = train_language_id(docs.limit(0))
     assert {r["language"] for r in identify_languages(docs, nothing).collect()} == {"und"}
     assert identify_languages(docs.limit(0), model).collect() == []
 
