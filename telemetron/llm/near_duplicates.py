@@ -33,7 +33,7 @@ from telemetron.session import checkpoint_dir, ensure_python_workers_import
 SKETCH = 128
 
 #: Steps that lengthen the keys of the searches around a centre (see ``_tables``).
-LONG_KEYS = ((1, 2), (1, 3), (1,))
+LONG_KEYS = ((1, 2), (1,))
 
 #: Shingles, about so many, of a sample of texts that tells common ones from rare ones.
 SAMPLED = 1 << 21
@@ -143,8 +143,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shorter text) have at least ``percent`` of their union in common.  Returns ``key``, the
     ``keep`` columns, ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``kept``, true
     for that row.  Links are always confirmed on whole sets.  A pair at exactly ``percent`` 75
-    shares no table with a chance of 3 in 100,000, more similar ones far less often; all that
-    share one are found.
+    shares no table with a chance of 3 in 100,000, more similar ones far less often; of those that
+    share one, sketches lose about 2 in a million.
 
     A null text or one without words has no sequences and stands alone.  Rows with a null key
     take part in links; a group without any key has a null ``component_id`` and all its rows
@@ -258,13 +258,14 @@ def _rarest_shingles(sets: DataFrame, percent: int, common, wanted=None) -> Data
 
     ``rest`` is the number of the set's shingles from this one on, the most that it can share
     with a set whose first common shingle this is.  ``wanted``, a Bloom filter, leaves out others.
+    ``before`` is the returned shingle ahead of this one, 0 for a set's first.
     """
     ensure_python_workers_import(sets.sparkSession)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = common.value
         for batch in batches:
-            rows, found, rests = [], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+            rows, found, rests, before = [], *([np.empty(0, dtype=np.int64)] for _ in range(3))
             for own in batch.column(2):
                 own = own.values.to_numpy()
                 frequency = np.zeros(len(own), dtype=np.int32)
@@ -279,15 +280,16 @@ def _rarest_shingles(sets: DataFrame, percent: int, common, wanted=None) -> Data
                 rows.append(len(first))
                 found.append(own[first])
                 rests.append(rest)
+                before.append(np.append(0, own[first[:-1]])[:len(first)])
             row = np.repeat(np.arange(len(rows)), rows)
             size = np.fromiter((len(own) for own in batch.column(2)), dtype=np.int64, count=len(rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                 pa.array(size[row]), pa.array(np.concatenate(rests))],
-                names=["shingle", "node", "component", "n", "rest"])
+                 pa.array(size[row]), pa.array(np.concatenate(rests)), pa.array(np.concatenate(before))],
+                names=["shingle", "node", "component", "n", "rest", "before"])
 
     return sets.select("node", "component", "shingles").mapInArrow(
-        pick, "shingle long, node long, component long, n long, rest long")
+        pick, "shingle long, node long, component long, n long, rest long, before long")
 
 
 def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -297,6 +299,9 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     similar sets share is near the start of both, and nearer in the smaller one, where texts on a
     template have shingles of their own.  The order only decides how many pairs come up, so a
     sample is enough for it.
+
+    Sets that share a shingle and the one before it have met there already, so a pair comes up
+    once for each run of common shingles and not for each of them.
     """
     context = sets.sparkSession.sparkContext
     sets = sets.join(nodes.select("node", "component"), "node")
@@ -316,6 +321,7 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFra
     a, b = smaller.alias("a"), rows.alias("b")
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.inside") == F.col("b.inside"))
                    & (F.col("a.component") != F.col("b.component")) & (F.col("a.n") <= F.col("b.n"))
+                   & ((F.col("a.before") != F.col("b.before")) | (F.col("a.before") == 0))
                    & ((100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))))
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
