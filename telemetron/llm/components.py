@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows of a few numbers that one task handles with ease.
+ROWS_A_TASK = 100_000
+
+
+def checkpoint_narrow(rows: DataFrame) -> DataFrame:
+    """Write narrow ``rows`` and read them in as many tasks as they are worth.
+
+    A loop over small tables otherwise leaves behind a file for each step, task and partition.
+    """
+    rows = rows.checkpoint()
+    return rows.coalesce(1 + rows.count() // ROWS_A_TASK)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``links`` (a, b).
 
@@ -22,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a")
         links = (smaller.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .union(lowest.select("a", "low")).distinct().checkpoint())
+                 .union(lowest.select("a", "low")).distinct())
+        links = checkpoint_narrow(links)
         roles = (links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
                  .union(links.select("b", F.lit(0), F.lit(1)))
                  .groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.llm.bloom import bloom_filter, may_contain
-from telemetron.llm.components import connected_components
+from telemetron.llm.components import checkpoint_narrow, connected_components
 from telemetron.llm.scan import scan_texts
 from telemetron.llm.words import SPACED_FOLDED, hash_ngrams, hash_words, mix
 from telemetron.operators.joins import join_checked
@@ -114,8 +114,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have at least ``percent`` of their union in common."""
     sketch = F.struct(F.size("shingles").alias("n"), F.transform(
         F.slice("shingles", 1, SKETCH), lambda x: F.shiftright(x, 32).cast("int")).alias("least"))
-    near = (_join_nodes(pairs, sets.select("node", sketch.alias("sketch")))
-            .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b").checkpoint())
+    near = checkpoint_narrow(_join_nodes(pairs, sets.select("node", sketch.alias("sketch")))
+                             .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (_join_nodes(near, sets)
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
@@ -336,9 +336,9 @@ def _linked_groups(docs: DataFrame, text: str, size: int, percent: int, minima:
     for attempt, steps in enumerate((*LONG_KEYS, ())):
         members = _tables(nodes, groups, steps, minima)
         pairs = _candidates(members, percent, attempt) if steps else _remaining_pairs(_unsettled(members), sets, percent)
-        found = _confirm(pairs, sets, percent).checkpoint()
+        found = checkpoint_narrow(_confirm(pairs, sets, percent))
         if not found.isEmpty():
             known = found.limit(0) if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = connected_components(known.union(found)).checkpoint()
+            groups = checkpoint_narrow(connected_components(known.union(found)))
     sets.unpersist()
     return groups if groups is not None else nodes.select("node", F.col("node").alias("component")).limit(0)
