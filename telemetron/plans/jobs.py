@@ -20,6 +20,7 @@ from telemetron.operators import diagnostics as dg
 from telemetron.operators import documents as dc
 from telemetron.operators import event_views as vw
 from telemetron.operators import events as ev
+from telemetron.operators import intervals as iv
 from telemetron.operators import metrics as mt
 from telemetron.operators.report import metric_report as build_report
 from telemetron.functions.names import name_parts
@@ -324,6 +325,16 @@ def job_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return vw.job_outcomes(_parsed_documents(spark, folder))
 
 
+def executor_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy every executor's cores were, minute by minute, idle minutes included."""
+    return iv.executor_utilisation(_parsed_documents(spark, folder))
+
+
+def job_gauge_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every job, the highest reading of each of its application's numeric gauges while it ran."""
+    return iv.job_gauge_peaks(job_outcomes(spark, folder), tb.metric_updates(spark, folder))
+
+
 def failed_task_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and killed tasks by application, reason and exception class."""
     return vw.failed_task_reasons(_parsed_documents(spark, folder))
