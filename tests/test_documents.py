@@ -1,13 +1,16 @@
 """Jobs without reference SQL, checked against brute-force versions and round trips (sf0.001)."""
 
+import glob
 import json
 import os
 import tempfile
 from collections import Counter
+from urllib.parse import quote
 
 import numpy as np
 import pytest
 
+from telemetron.operators.batches import assign_batches
 from telemetron.operators.documents import _walk
 from telemetron.plans import jobs
 from telemetron.sources import tables
@@ -64,6 +67,14 @@ def test_batches_match_row_by_row_rules(spark, data_root):
     assert got == want
 
 
+def test_applications_are_cut_in_many_tasks(spark, data_root):
+    docs = jobs.event_documents(spark, os.path.join(data_root, "sf0.01")).select("applicationId", "seq", "name", "timestamp").cache()
+    want = _reference_batches(docs.collect(), max_docs=70)
+    for chunk in (7, 100, 999):
+        found = assign_batches(docs, max_docs=70, chunk_docs=chunk).collect()
+        assert {(r["applicationId"], r["seq"]): (r["batch"], r["position"]) for r in found} == want
+
+
 def test_bulk_lines_round_trip_to_documents(spark, folder):
     docs = {(r["doc_type"], r["name"], r["applicationId"], r["seq"]): r
             for r in jobs.all_documents(spark, folder).collect()}
@@ -86,7 +97,7 @@ def test_bulk_files_hold_every_event_document_once(spark, folder):
     seen = Counter()
     for row in statuses:
         assert row["status"] == "written"
-        path = os.path.join(out, row["endpoint"].replace("/", "__"), row["batch_id"] + ".ndjson")
+        (path,) = glob.glob(f"{out}/endpoint={quote(row['endpoint'], safe='')}/batch_id={row['batch_id']}/part-*")
         with open(path, encoding="utf-8") as handle:
             body = handle.read()
         assert body == row["body"]

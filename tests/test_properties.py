@@ -1,6 +1,7 @@
 """Property checks: rank selection, batch cutting and partition independence."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 from hypothesis import given, settings
@@ -63,6 +64,25 @@ def test_cutting_in_chunks_equals_row_rules(steps, max_docs, max_age, chunk_size
     assert got == want
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.booleans()), min_size=1, max_size=80), st.integers(0, 5),
+       st.integers(1, 7), st.integers(0, 15), st.lists(st.integers(1, 30), min_size=1, max_size=6))
+def test_chunks_lead_to_the_same_open_batch(steps, untimed, max_docs, max_age, chunk_sizes):
+    """Chunks summed up side by side leave the batch open that cutting row after row does."""
+    arrivals = np.cumsum([s for s, _ in steps]).astype(float)
+    arrivals[:untimed] = np.nan
+    ends = np.array([e for _, e in steps])
+    cutting, state, start, i = bt.BatchState(), bt.BatchState(), 0, 0
+    while start < len(arrivals):
+        part = slice(start, start + chunk_sizes[i % len(chunk_sizes)])
+        exits = SimpleNamespace(**bt.chunk_exits(arrivals[part], ends[part], max_docs, float(max_age)))
+        state = bt.leave_chunk(state, exits, max_docs, float(max_age))
+        bt.cut(arrivals[part], ends[part], cutting, max_docs, float(max_age))
+        assert (state.batch, state.size) == (cutting.batch, cutting.size)
+        assert not state.size or np.array_equal(state.opened, cutting.opened, equal_nan=True)
+        start, i = part.stop, i + 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     import os
 
