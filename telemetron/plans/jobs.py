@@ -29,6 +29,7 @@ from telemetron.session import scratch_path
 from telemetron.sinks import bulk as bk
 from telemetron.sinks import index as ix
 from telemetron.sinks.quarantine import quarantine
+from telemetron.sources import bulk_files as bf
 from telemetron.sources import event_log as el
 from telemetron.sources import metric_csv as mc
 from telemetron.sources import tables as tb
@@ -492,6 +493,18 @@ def write_bulk_files(spark: SparkSession, folder: str, out: str | None = None) -
     return bk.write_bulk_files(batches, _out(spark, out, "bulk"))
 
 
+def restore_index(spark: SparkSession, bodies: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
+    """Load archived bulk bodies below ``bodies`` into a document table; return the table.
+
+    Restores an index, or delivers what a server missed.  Unreadable records go to ``rejects``.
+    """
+    records = bf.read_bulk_records(spark, bodies)
+    quarantine(bf.bulk_rejects(records), _out(spark, rejects, "bulk-rejects"))
+    path = _out(spark, out, "index")
+    ix.write_index(bf.bulk_documents(records), path)
+    return ix.read_index(spark, path)
+
+
 def deliver_bulk(spark: SparkSession, folder: str, send=None) -> DataFrame:
     """Hand every event and metric batch to ``send`` on the executors (files by default)."""
     batches = _event_batches(spark, folder).unionByName(_report_batches(spark, folder))
