@@ -166,8 +166,8 @@ def periodic_reports(spark: SparkSession, folder: str, until=None, period_second
 
     updates = tb.metric_updates(spark, folder)
     until = until if until is not None else report_time(updates)
-    first = updates.agg(F.min("ts").alias("m")).select(
-        (F.date_trunc("hour", F.col("m")) + F.make_interval(secs=F.lit(period_seconds))).alias("t")).first()["t"]
+    first = updates.agg(F.min("ts").alias("m")).select(  # the hour in UTC, as in report_time
+        F.timestamp_seconds(F.expr(f"unix_seconds(m) div 3600 * 3600 + {int(period_seconds)}")).alias("t")).first()["t"]
     return replay(updates, first, until, period_seconds)
 
 
@@ -336,6 +336,21 @@ def job_gauge_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return iv.job_gauge_peaks(job_outcomes(spark, folder), tb.metric_updates(spark, folder))
 
 
+def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage attempt with its times, duration and number of tasks."""
+    return vw.stage_durations(_parsed_documents(spark, folder))
+
+
+def application_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """One overview row for each application: life span, executors, jobs, tasks and their work."""
+    return vw.application_summaries(_parsed_documents(spark, folder))
+
+
+def slow_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much slower than usual tasks run on each host, and how many fail there."""
+    return vw.slow_hosts(_parsed_documents(spark, folder))
+
+
 def failed_task_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and killed tasks by application, reason and exception class."""
     return vw.failed_task_reasons(_parsed_documents(spark, folder))
@@ -368,6 +383,11 @@ def latest_metric_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return mc.latest_metric_snapshots(read_metric_csv(spark, folder))
 
 
+def metric_rollup_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """The cumulative CSV snapshots as one row for each metric and minute, with the minute's increase."""
+    return mc.metric_rollup_by_minute(read_metric_csv(spark, folder))
+
+
 # ---------------------------------------------------------------- documents
 
 def metric_documents(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
