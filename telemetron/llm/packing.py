@@ -11,6 +11,7 @@ import os
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -113,11 +114,12 @@ class WordTokenizer:
         return [tokens[a:b].tobytes() for a, b in zip(ends[found.bounds], ends[found.bounds[1:]])]
 
     def _learn(self, words: set[bytes]) -> None:
-        # marks after a letter or digit are tokenized apart from it
+        # Marks after a letter or digit are tokenized apart from it.  A few letters become a letter
+        # and a combining mark, and that one would stay with the marks.
         marked = {}
         for word in words:
             body = word.rstrip(_MARKS)
-            if body and len(body) < len(word) and (body[-1:].isalnum() or body[-1] > 127 and body.decode()[-1].isalpha()):
+            if body and len(body) < len(word) and (body[-1:].isalnum() or body[-1] > 127 and _ends_in_letter(body)):
                 marked[word] = body, word[len(body):]
         plain = words.difference(marked).union(*marked.values()) - self.known.keys()
         letters, others = [], []
@@ -143,6 +145,11 @@ class WordTokenizer:
         self.known.update((word, self.known[body] + self.known[marks]) for word, (body, marks) in marked.items())
 
 
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is a letter still after composing and lower-casing it."""
+    return normalize("NFC", word.decode()[-1]).lower()[-1].isalpha()
+
+
 def _folded(text: bytes) -> bytes:
     """``text`` with A-Z in lower case, unless that could change its tokens.
 
