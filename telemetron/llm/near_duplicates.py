@@ -33,7 +33,11 @@ from telemetron.session import checkpoint_dir, ensure_python_workers_import
 SKETCH = 128
 
 #: Steps that lengthen the keys of the searches around a centre (see ``_tables``).
-LONG_KEYS = ((1, 2), (1,))
+LONG_KEYS = ((1,), (1,))
+
+#: Centres that a text meets in the first search.  Most copies are linked by then, and only the
+#: rest goes on to meet all of its centres.
+MEETINGS = 8
 
 #: Shingles, about so many, of a sample of texts that tells common ones from rare ones.
 SAMPLED = 1 << 21
@@ -215,14 +219,14 @@ def _tables(nodes: DataFrame, groups: DataFrame | None, steps: tuple[int, ...],
             .select("node", "n_shingles", "component", F.xxhash64("left", "right").alias("bucket")))
 
 
-def _candidates(members: DataFrame, percent: int, attempt: int) -> DataFrame:
+def _candidates(members: DataFrame, percent: int, first: bool) -> DataFrame:
     """Pairs (a, b) of a bucket's members and its centre, where they are not in one component yet.
 
-    Every component of a bucket is as likely to have the centre, whatever its size: a text
-    beside a large group soon is the centre itself and meets all members of the group.
+    Every bucket has a centre of its own, which mostly is of its largest group.  Texts beside that
+    group so meet one member in each bucket, many in all, and not the whole group.  In
+    the first search a text meets MEETINGS of its centres.
     """
-    order = (F.struct(F.xxhash64("component", "bucket", F.lit(attempt)), F.xxhash64("node", F.lit(attempt))) if attempt
-             else F.xxhash64("node"))
+    order = F.xxhash64("node", "bucket", F.lit(first))
     centres = (members.groupBy("bucket")
                .agg(F.min_by(F.struct("node", "n_shingles", "component"), order).alias("centre"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
@@ -230,9 +234,10 @@ def _candidates(members: DataFrame, percent: int, attempt: int) -> DataFrame:
     own, other = F.col("n_shingles"), F.col("centre.n_shingles")
     near = members.join(centres, "bucket").where((F.col("centre.component") != F.col("component")) & (
         100 * F.least(own, other) >= percent * F.greatest(own, other)))
-    if not attempt:  # nearly all members of a large group meet the same centre, once is enough
-        return (near.groupBy(F.col("node").alias("a"))
-                .agg(F.min_by("centre.node", F.xxhash64("centre.node")).alias("b")))
+    if first:
+        met = F.struct(F.xxhash64("node", "centre.node"), F.col("centre.node"))
+        near = (near.groupBy("node").agg(F.slice(F.sort_array(F.collect_set(met)), 1, MEETINGS).alias("met"))
+                .select("node", F.explode("met").alias("centre")))
     return near.select(F.least("node", "centre.node").alias("a"),
                        F.greatest("node", "centre.node").alias("b")).distinct()
 
@@ -335,7 +340,7 @@ def _linked_groups(docs: DataFrame, text: str, size: int, percent: int, minima:
     groups = None
     for attempt, steps in enumerate((*LONG_KEYS, ())):
         members = _tables(nodes, groups, steps, minima)
-        pairs = _candidates(members, percent, attempt) if steps else _remaining_pairs(_unsettled(members), sets, percent)
+        pairs = _candidates(members, percent, first=not attempt) if steps else _remaining_pairs(_unsettled(members), sets, percent)
         found = checkpoint_narrow(_confirm(pairs, sets, percent))
         if not found.isEmpty():
             known = found.limit(0) if groups is None else groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
