@@ -24,6 +24,10 @@ def name_parts(name: Column) -> tuple[Column, Column, Column]:
     return app, executor, metric
 
 
-def document_key(metric: Column) -> Column:
-    """The payload key of a metric document, prefixed when it clashes with the envelope."""
-    return F.when(metric.isin(*ENVELOPE_FIELDS), F.concat(F.lit("metric_"), metric)).otherwise(metric)
+def document_key(metric: Column, timestamp_field: str = "timestamp") -> Column:
+    """The payload key of a metric document, prefixed when it clashes with the envelope.
+
+    ``timestamp_field`` is the name of the envelope's time member.
+    """
+    taken = metric.isin(timestamp_field, *ENVELOPE_FIELDS[1:])
+    return F.when(taken, F.concat(F.lit("metric_"), metric)).otherwise(metric)

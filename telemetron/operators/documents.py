@@ -69,9 +69,11 @@ def metric_documents(report: DataFrame, names: DataFrame, seq: Column | None = N
 
 
 def metric_documents_with_hosts(report: DataFrame, hosts: DataFrame, seq: Column | None = None,
-                                keep: tuple[str, ...] = ()) -> DataFrame:
+                                keep: tuple[str, ...] = (), timestamp_field: str = "timestamp") -> DataFrame:
     """:func:`metric_documents` joining the resolved inventory directly on the name's ids.
 
+    ``timestamp_field`` is the time member that ``to_bulk`` will write, which no metric may take.
+
     Works for streams too (a stream-static join): ``hosts`` is ``executor_hosts`` output.
     """
     app, executor, metric = name_parts(F.col("name"))
@@ -81,7 +83,7 @@ def metric_documents_with_hosts(report: DataFrame, hosts: DataFrame, seq: Column
     joined = with_ids.join(context, ["applicationId", "executorId"], "left")
     return joined.select(
         F.col("timestamp"), "hostName", "applicationName", "applicationId", "executorId",
-        document_key(F.col("metric")).alias("doc_type"), "name",
+        document_key(F.col("metric"), timestamp_field).alias("doc_type"), "name",
         (seq if seq is not None else F.lit(None)).cast("bigint").alias("seq"),
         metric_payload().alias("payload"), *keep)
 

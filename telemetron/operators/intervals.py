@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetron.functions.names import name_parts
+from telemetron.functions.timefmt import seconds_between
 from telemetron.operators.event_views import _parsed, _v
 from telemetron.operators.joins import join_checked
+from telemetron.operators.scans import running_max_before
 from telemetron.operators.updates import counted_updates
 
 MINUTE_MS = 60_000
@@ -109,3 +111,79 @@ def job_gauge_peaks(jobs: DataFrame, updates: DataFrame, bucket_seconds: int = 6
     return _summed(parts, found, F.col("n"), F.col("total"), F.col("best")).select(
         "applicationId", "job_id", "name", "executorId", F.col("n").alias("readings"), F.col("best.reading").alias("peak"),
         (F.col("total") / F.col("n")).alias("mean"), F.timestamp_micros(-F.col("best.before")).alias("peak_at"))
+
+
+def uncovered_time(rows: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """The gaps that no interval of a group covers, between its first start and its last end.
+
+    Returns ``keys``, ``gap_from`` and ``gap_to``.  ``start`` and ``end`` are milliseconds.  A gap opens where an
+    interval starts after all earlier ones ended; that latest end is a running maximum over
+    chunks of time, so a group with a large share of all intervals is scanned by many tasks.
+    """
+    longest = rows.groupBy(*keys, F.col(start).alias("gap_to")).agg(F.max(end).alias("_end"))
+    scanned = running_max_before(longest, keys, "gap_to", "_end", "gap_from")
+    return scanned.where("gap_to > gap_from").select(*keys, "gap_from", "gap_to")
+
+
+def application_time_split(docs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every application's life as time with tasks, time waiting for tasks and time on the driver alone.
+
+    Life runs from the application's start to its last event; one without a start time has no row.
+    ``busy_ms`` has at least one task running, ``waiting_ms`` a job but no task and ``driver_ms`` neither;
+    more executors cannot shorten the last.  The longest stretch of driver time is given too,
+    the earliest if tied.  ``jobs`` are those of ``job_outcomes``; one without an end lasts for life.
+    """
+    docs = _parsed(docs)
+    first = F.min(F.when(F.col("name") == "applicationStart", F.struct("seq", "timestamp")))
+    lives = (docs.groupBy("applicationId").agg(F.unix_millis(first["timestamp"]).alias("_born"),
+                                               F.max(F.unix_millis("timestamp")).alias("_gone"))
+             .where("_born IS NOT NULL"))
+    tasks = docs.where(F.col("name") == "taskEnd").select(
+        "applicationId", _v("$['Task Info']['Launch Time']", "bigint").alias("_from"),
+        _v("$['Task Info']['Finish Time']", "bigint").alias("_to"), F.array(F.lit("task"), F.lit("any")).alias("covers")).where("_to IS NOT NULL")
+    runs = jobs.select("applicationId", F.unix_millis("submitted_at").alias("_from"), F.unix_millis("completed_at").alias("_to"),
+                       F.array(F.lit("any")).alias("covers"))
+    work = (join_checked(tasks.unionByName(runs).where("_from IS NOT NULL"), lives, ["applicationId"], "inner")
+            .select("applicationId", F.greatest("_from", "_born").alias("_from"),
+                    F.least(F.coalesce("_to", "_gone"), "_gone").alias("_to"), F.explode("covers").alias("cover"))
+            .where("_from < _to"))
+    # Both ends of a life are intervals without length, so time before and after all work is a gap.
+    ends = lives.select("applicationId", F.explode(F.array("_born", "_gone")).alias("_from"))
+    ends = ends.select("applicationId", "_from", F.col("_from").alias("_to"), F.explode(F.array(F.lit("task"), F.lit("any"))).alias("cover"))
+    length = F.col("gap_to") - F.col("gap_from")
+    idle = F.col("cover") == "any"
+    gaps = uncovered_time(work.unionByName(ends), ["applicationId", "cover"], "_from", "_to").groupBy("applicationId").agg(
+        F.sum(F.when(~idle, length)).alias("_no_task"), F.sum(F.when(idle, length)).alias("_driver"),
+        F.max(F.when(idle, F.struct(length.alias("ms"), (-F.col("gap_from")).alias("before")))).alias("_longest"))
+    zero = F.lit(0).cast("long")
+    no_task, driver, life = F.coalesce("_no_task", zero), F.coalesce("_driver", zero), F.col("_gone") - F.col("_born")
+    return lives.join(gaps, "applicationId", "left").select(
+        "applicationId", F.timestamp_millis("_born").alias("started_at"), life.alias("life_ms"), (life - no_task).alias("busy_ms"),
+        (no_task - driver).alias("waiting_ms"), driver.alias("driver_ms"), F.coalesce("_longest.ms", zero).alias("longest_driver_ms"),
+        F.timestamp_millis(-F.col("_longest.before")).alias("longest_driver_at"))
+
+
+def task_failure_context(docs: DataFrame, updates: DataFrame, chunk_seconds: int = 600) -> DataFrame:
+    """For every failed task, the latest reading of each gauge of its executor before it failed.
+
+    Of readings at one time the last delivered counts; a null reading stays null.  A failed task
+    without any keeps one row.  Failures stand between the readings of each gauge in order of
+    time, and the latest reading so far is a running maximum over chunks of ``chunk_seconds``,
+    so no failure is compared with all readings and no task holds a whole gauge.
+    """
+    process = ["applicationId", "executorId"]
+    reason = _v("$['Task End Reason'].Reason", "string")
+    failed = (_parsed(docs).where((F.col("name") == "taskEnd") & ~reason.eqNullSafe("Success"))
+              .select(*process, "seq", F.col("timestamp").alias("failed_at"), reason.alias("reason")))
+    app, executor, _ = name_parts(F.col("name"))
+    readings = (counted_updates(updates, kinds=["gauge"]).withColumns(dict(zip(process, (app, executor))))
+                .join(failed.select(*process).distinct(), process, "left_semi")
+                .select(*process, "name", (2 * F.unix_micros("ts")).alias("_at"), F.struct("ts", "seq", "gauge").alias("reading")))
+    asked = (failed.where("failed_at IS NOT NULL").join(readings.select(*process, "name").distinct(), process)
+             .select("applicationId", "seq", "name", (2 * F.unix_micros("failed_at") + 1).alias("_at")))
+    both = readings.select("name", "_at", "reading").unionByName(asked, allowMissingColumns=True)
+    latest = (running_max_before(both, ["name"], "_at", "reading", "_latest", chunk_rows=2_000_000 * chunk_seconds)
+              .where("seq IS NOT NULL AND _latest IS NOT NULL").select("applicationId", "seq", "name", "_latest"))
+    return failed.join(latest, ["applicationId", "seq"], "left").select(
+        "applicationId", "seq", "executorId", "failed_at", "reason", "name", F.col("_latest.ts").alias("read_at"),
+        F.col("_latest.gauge").alias("gauge"), seconds_between(F.col("failed_at"), F.col("_latest.ts")).alias("age_seconds"))

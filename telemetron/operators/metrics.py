@@ -85,17 +85,17 @@ def _zero_filled(series: DataFrame, stats: DataFrame, keys: Sequence[str], colum
                                   for c in columns])
 
 
-def gauges_of(counted: DataFrame) -> DataFrame:
-    """Latest reading per gauge among counted updates: greatest ``ts``, then ``seq``."""
+def gauges_of(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Latest reading per gauge (and value of ``per``) among counted updates: greatest ``ts``, then ``seq``."""
     gauges = counted.where(F.col("kind") == "gauge")
-    latest = gauges.groupBy("name").agg(F.max(F.struct("ts", "seq", "gauge")).alias("_last"))
-    return latest.select("name", F.col("_last.ts").alias("ts"), F.col("_last.gauge").alias("gauge"))
+    latest = gauges.groupBy(*per, "name").agg(F.max(F.struct("ts", "seq", "gauge")).alias("_last"))
+    return latest.select(*per, "name", F.col("_last.ts").alias("ts"), F.col("_last.gauge").alias("gauge"))
 
 
-def counters_of(counted: DataFrame) -> DataFrame:
-    """Total of signed increments per counter (0 when every increment is null)."""
+def counters_of(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Total of signed increments per counter and value of ``per`` (0 when every increment is null)."""
     counters = counted.where(F.col("kind") == "counter")
-    return counters.groupBy("name").agg(F.coalesce(F.sum("value"), F.lit(0).cast("long")).alias("count"))
+    return counters.groupBy(*per, "name").agg(F.coalesce(F.sum("value"), F.lit(0).cast("long")).alias("count"))
 
 
 def histograms_of(counted: DataFrame, as_of, decay: float = 0.0, scale: float = 1.0) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from telemetron.functions.units import convert_units
 from telemetron.operators import batches as bt
 from telemetron.operators import context as cx
+from telemetron.operators import costs as cs
 from telemetron.operators import diagnostics as dg
 from telemetron.operators import documents as dc
 from telemetron.operators import event_views as vw
@@ -23,6 +24,7 @@ from telemetron.operators import events as ev
 from telemetron.operators import intervals as iv
 from telemetron.operators import metrics as mt
 from telemetron.operators.report import metric_report as build_report
+from telemetron.operators.report import report_over_window as build_window_reports
 from telemetron.functions.names import name_parts
 from telemetron.operators.updates import KINDS, counted_updates, filter_metrics as select_updates
 from telemetron.session import scratch_path
@@ -139,6 +141,11 @@ def metric_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return build_report(updates, as_of)
 
 
+def report_over_window(spark: SparkSession, folder: str, start=None, as_of=None) -> DataFrame:
+    """A report over every hour's updates alone, or over one window from ``start`` to ``as_of``."""
+    return build_window_reports(tb.metric_updates(spark, folder), start, as_of)
+
+
 def sampled_histogram_quantiles(spark: SparkSession, folder: str, as_of=None, accuracy: int = 1000) -> DataFrame:
     """Median, p95 and p99 of histograms and timers from a bounded mergeable sketch.
 
@@ -351,6 +358,33 @@ def slow_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return vw.slow_hosts(_parsed_documents(spark, folder))
 
 
+def stage_task_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage attempt's slowest task against its typical one, in time and in data."""
+    return cs.stage_task_skew(_parsed_documents(spark, folder))
+
+
+def sql_query_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration, jobs, tasks, failures and bytes of every SQL query of every application."""
+    events = _events(spark, folder)
+    return cs.sql_query_costs(events, ev.build_app_context(events))
+
+
+def application_time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application's time with tasks, waiting for tasks and on the driver alone."""
+    docs = _parsed_documents(spark, folder)
+    return iv.application_time_split(docs, vw.job_outcomes(docs))
+
+
+def application_run_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finished run of a recurring application against its earlier runs."""
+    return cs.application_run_trend(application_summaries(spark, folder))
+
+
+def task_failure_context(spark: SparkSession, folder: str) -> DataFrame:
+    """For every failed task, the latest reading of each gauge of its executor before it failed."""
+    return iv.task_failure_context(_parsed_documents(spark, folder), tb.metric_updates(spark, folder))
+
+
 def failed_task_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and killed tasks by application, reason and exception class."""
     return vw.failed_task_reasons(_parsed_documents(spark, folder))
@@ -507,10 +541,38 @@ def metric_updates_report_to_bulk_files(spark: SparkSession, folder: str, out: s
     return bk.write_bulk_files(_report_batches(spark, folder, as_of), _out(spark, out, "bulk"))
 
 
+def configured_report_to_bulk_files(
+        spark: SparkSession, folder: str, out: str | None = None, as_of=None, index: str = bt.DEFAULT_INDEX,
+        timestamp_field: str = "timestamp", rate_unit: str = "seconds", duration_unit: str = "milliseconds") -> DataFrame:
+    """One report as bulk bodies for an index, time member and units of the caller's choice.
+
+    Returns the process of every body with its status.  Write other settings to another ``out``: a
+    body that is there already is not written again.
+    """
+    updates, as_of = _updates(spark, folder, as_of)
+    report = convert_units(build_report(updates, as_of), rate_unit=rate_unit, duration_unit=duration_unit)
+    docs = dc.metric_documents_with_hosts(report, _hosts(spark, folder), keep=("position",), timestamp_field=timestamp_field)
+    bulk = dc.to_bulk(docs.withColumn("order", F.col("position")), keep=("executorId", "timestamp", "order"),
+                      timestamp_field=timestamp_field)
+    process = ("applicationId", "executorId")
+    written = bk.write_bulk_files(bt.metric_bulk_batches(bulk, index, keep=process), _out(spark, out, "bulk"), keep=process)
+    return written.select(*process, "batch_id", "endpoint", "docs", "body", "status")
+
+
+def telemetry_report_to_bulk_files(spark: SparkSession, folder: str, out: str | None = None, as_of=None) -> DataFrame:
+    """One report for an index ``telemetry``: times in ``reportedAt``, rates a minute, durations in microseconds."""
+    return configured_report_to_bulk_files(spark, folder, out, as_of, index="telemetry", timestamp_field="reportedAt",
+                                           rate_unit="minutes", duration_unit="microseconds")
+
+
+def bulk_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event batch and one report's metric batches: ``batch_id, endpoint, docs, body``."""
+    return _event_batches(spark, folder).unionByName(_report_batches(spark, folder))
+
+
 def write_bulk_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Event batches and one report's metric batches written as bulk files, with statuses."""
-    batches = _event_batches(spark, folder).unionByName(_report_batches(spark, folder))
-    return bk.write_bulk_files(batches, _out(spark, out, "bulk"))
+    return bk.write_bulk_files(bulk_batches(spark, folder), _out(spark, out, "bulk"))
 
 
 def restore_index(spark: SparkSession, bodies: str, out: str | None = None, rejects: str | None = None) -> DataFrame:
@@ -527,5 +589,5 @@ def restore_index(spark: SparkSession, bodies: str, out: str | None = None, reje
 
 def deliver_bulk(spark: SparkSession, folder: str, send=None) -> DataFrame:
     """Hand every event and metric batch to ``send`` on the executors (files by default)."""
-    batches = _event_batches(spark, folder).unionByName(_report_batches(spark, folder))
+    batches = bulk_batches(spark, folder)
     return bk.deliver_bulk(batches, send) if send else bk.write_bulk_files(batches, _out(spark, None, "delivered"))
