@@ -42,8 +42,15 @@ FORMATS = (
 )
 
 
+#: Matches whose places are added up together; each of them copies what the block has so far.
+_BLOCK = 256
+
+
 def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
-    """Places and hashed values of a pattern: what lies between matches tells where they start."""
+    """Places and hashed values of a pattern: what lies between matches tells where they start.
+
+    Matches are walked in blocks, so that a text with very many does not copy all of them for each.
+    """
     regex = F.lit(pattern.regex)
     found = F.regexp_extract_all(text, regex, F.lit(0))
     between = F.split(text, pattern.regex, -1)
@@ -57,7 +64,18 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    walked = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")), step)["spans"]
+    def walk(state: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("spans")), step,
+                           lambda end: F.struct(end["at"].alias("at"), F.concat(state["blocks"], F.array(end["spans"])).alias("blocks")))
+
+    def all_blocks(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / _BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda k: F.slice(pairs, k * _BLOCK + 1, _BLOCK))
+        start = F.struct(F.lit(0).cast("long").alias("at"),
+                         F.array().cast("array<array<struct<start:long,rank:int,end:long,value:string>>>").alias("blocks"))
+        return F.flatten(F.aggregate(blocks, start, walk)["blocks"])
+
+    walked = F.get(F.transform(F.array(pairs), all_blocks), 0)  # one element, so that the pairs are found once
     enough = F.filter(walked, lambda s: F.length(s["value"]) >= pattern.shortest)
     return F.when(text.rlike(pattern.regex), enough).otherwise(empty)
 
