@@ -6,10 +6,13 @@ read take memory.  Files in other stores are copied to an unnamed temporary file
 
 from __future__ import annotations
 
+import mmap
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import BinaryIO
 
 import numpy as np
 from pyarrow import fs
@@ -32,16 +35,25 @@ def write_arrays(folder: str, name: str, arrays: Sequence[np.ndarray]) -> None:
     store.move(part, f"{path}/{name}")
 
 
+#: Lets a map outlive its file's descriptor, so that a process may map more files than it may open.
+_WITHOUT_DESCRIPTOR = {"trackfd": False} if sys.version_info >= (3, 13) else {}
+
+
+def _mapped(file: BinaryIO) -> np.ndarray:
+    return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, **_WITHOUT_DESCRIPTOR), dtype=np.uint8)
+
+
 def map_arrays(folder: str, name: str) -> list[np.ndarray]:
     """The unsigned arrays of a file, without reading them."""
     store, path = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(f"{path}/{name}", dtype=np.uint8, mode="r")
+        with open(f"{path}/{name}", "rb") as file:
+            data = _mapped(file)
     else:
         with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as source:
             shutil.copyfileobj(source, copy)
             copy.flush()
-            data = np.memmap(copy, dtype=np.uint8, mode="r")
+            data = _mapped(copy)
     header, at, out = data[:8 * _HEADER].view(np.int64), 8 * _HEADER, []
     for length, size in header.reshape(-1, 2):
         if size:

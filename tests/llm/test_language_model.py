@@ -1,13 +1,18 @@
 """The bigram model against a plain version of the same formulas, and on held-out texts."""
 
 import math
+import os
 import re
+import resource
+import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from telemetron.llm import queries
+from telemetron.llm.array_files import map_arrays, write_arrays
 from telemetron.llm.language_model import discounts, score_texts, train_language_model
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,3 +80,18 @@ def test_model_without_texts(spark):
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, sf001):
     held = queries.language_model_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
+
+
+def test_more_files_are_mapped_than_may_be_open(tmp_path):
+    if sys.version_info < (3, 13):
+        pytest.skip("maps keep their file's descriptor before Python 3.13")
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    few = len(os.listdir("/proc/self/fd")) + 20
+    for k in range(60):
+        write_arrays(str(tmp_path), f"part-{k}", [np.arange(k, dtype=np.uint64), np.arange(3, dtype=np.uint8)])
+    resource.setrlimit(resource.RLIMIT_NOFILE, (few, limits[1]))
+    try:
+        maps = [map_arrays(str(tmp_path), f"part-{k}") for k in range(1, 60)]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert [(len(a), b.tolist()) for a, b in maps] == [(k, [0, 1, 2]) for k in range(1, 60)]
