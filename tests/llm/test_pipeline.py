@@ -36,6 +36,17 @@ def test_short_documents_lose_repeated_lines_and_copies_stay(spark):
     assert found == {i: (text, len(text)) for i, text in left.items()}
 
 
+def test_columns_named_like_an_operators_own_stay(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    names = ["toxicity", "N_dropped", "n_words", "n_hit", "items", "matches", "longest_match"]
+    docs = docs.select("*", *(F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names))
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_benchmark_texts):
+        found = stage(spark, docs, sf0001)
+        assert found.columns == docs.columns
+        rows = found.select("doc_id", *names).collect()
+        assert rows and all(list(row)[1:] == [f"{name}{row['doc_id']}" for name in names] for row in rows)
+
+
 def test_stages_take_empty_tables(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
