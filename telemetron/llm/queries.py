@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetron.llm import (
@@ -77,8 +77,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, and how many look live."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     generic = F.filter("found", lambda span: span["rank"] < len(secrets.GENERIC))
-    counts = [F.size(F.filter("found", lambda span, k=k: span["rank"] == k)).cast("long").alias(f"n_{pattern.kind}")
-              for k, pattern in enumerate(secrets.GENERIC)]
+
+    def count_of(rank: int) -> Column:
+        # a lambda with a second parameter would get each span's place there
+        return F.size(F.filter("found", lambda span: span["rank"] == rank)).cast("long")
+
+    counts = [count_of(k).alias(f"n_{pattern.kind}") for k, pattern in enumerate(secrets.GENERIC)]
     return found.select("doc_id", *counts, F.sha2(secrets.span_text(generic), 256).alias("base_sha256"),
                         secrets.span_text(F.col("found")).alias("spans"), "n_examples", "n_live")
 
