@@ -41,3 +41,13 @@ def test_odd_records_are_documents_or_rejects(spark):
     assert found == [("jobEnd", "m", "höst", '{"timestamp":"t"}'), ("label", "spark_event", None, "[1,2.0]"), ("n", "m", "höst", "null"),
                      ("only", "m", None, '"\\"q\\"\\n"'), ("x", "m", "höst", "1.5"), ("x", "m", "höst", "1.5")]
     assert sorted(r["record"] for r in bulk_rejects(records).collect()) == [5, 6, 7, 8, 9]
+
+
+def test_records_of_a_large_body_do_not_carry_it(spark):
+    """A made-up body whose size times its records would be 50 GB."""
+    folder = tempfile.mkdtemp(prefix="bodies-")
+    with open(f"{folder}/one.txt", "w", encoding="utf-8") as out:
+        for i in range(5000):
+            out.write(f'{{"index":{{}}}}\n{{"jobEnd":"{i} {"x" * 2000}"}}\n')
+    found = bulk_documents(read_bulk_records(spark, folder)).selectExpr("count(*)", "count(distinct payload)").first()
+    assert tuple(found) == (5000, 5000)
