@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telemetron.session import ensure_python_workers_import
 
 _BITS = 6  # set in one 64-bit block for each key
+_PIECE = 1 << 14  # blocks that one task puts together
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
@@ -20,12 +21,12 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return mask
 
 
-def bloom_filter(keys: DataFrame, bits_per_key: int = 16, max_blocks: int = 1 << 24) -> np.ndarray:
+def bloom_filter(keys: DataFrame, bits_per_key: int = 16, max_blocks: int = 1 << 22) -> np.ndarray:
     """Blocks of a Bloom filter of the 64-bit hashes in the only column of ``keys``.
 
-    Each partition sets its bits for itself and only filled blocks are combined, so neither a
-    task nor the driver holds more than ``max_blocks`` blocks of 8 bytes.  With more keys than
-    fit well, more false hits reach the exact join behind the filter; none is lost.
+    Tasks make finished pieces of the filter, so the driver receives ``max_blocks`` blocks of 8
+    bytes at most, however many keys there are.  With more keys than fit well, more false hits reach the
+    exact join behind the filter; none is lost.
     """
     ensure_python_workers_import(keys.sparkSession)
     name = keys.columns[0]
@@ -36,12 +37,18 @@ def bloom_filter(keys: DataFrame, bits_per_key: int = 16, max_blocks: int = 1 <<
         for frame in batches:
             hashes = frame[name].to_numpy().astype(np.int64).view(np.uint64)
             block = (hashes & np.uint64(blocks - 1)).astype(np.int64)
-            yield pd.DataFrame({"block": block, "bits": _bits(hashes).view(np.int64)})
+            yield pd.DataFrame({"piece": block // _PIECE, "block": block % _PIECE, "bits": _bits(hashes).view(np.int64)})
 
-    filled = (keys.mapInPandas(fill, "block long, bits long")
-              .groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas())
+    def join(key: tuple, filled: pd.DataFrame) -> pd.DataFrame:
+        piece = np.zeros(min(blocks, _PIECE), dtype=np.uint64)
+        piece[filled["block"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+        return pd.DataFrame({"piece": [key[0]], "bits": [piece.tobytes()]})
+
+    pieces = (keys.mapInPandas(fill, "piece long, block long, bits long").groupBy("piece", "block")
+              .agg(F.bit_or("bits").alias("bits")).groupBy("piece").applyInPandas(join, "piece long, bits binary"))
     out = np.zeros(blocks, dtype=np.uint64)
-    out[filled["block"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    for piece, bits in pieces.collect():
+        out[piece * _PIECE:(piece + 1) * _PIECE] = np.frombuffer(bits, dtype=np.uint64)
     return out
 
 
