@@ -170,16 +170,17 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                     F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", max_broadcast: int = 200_000) -> DataFrame:
     """``docs`` with one document of each group; see ``group_near_duplicates`` for what a group is.
 
     Rows are told apart by key and text, so a key that another text shares removes nothing else.
-    Rows without a key stay.
+    Rows without a key stay.  More than ``max_broadcast`` dropped rows are joined by a shuffle, so that
+    the driver never holds a large table of them.
     """
     marked = docs.withColumn("__content", F.xxhash64(text))
     gone = (group_near_duplicates(marked, key, text, keep=("__content",)).where(~F.col("kept") & F.col(key).isNotNull())
             .select(key, "__content").distinct().checkpoint())
-    return join_checked(marked, gone, [key, "__content"], "left_anti").select(*docs.columns)
+    return join_checked(marked, gone, [key, "__content"], "left_anti", max_broadcast).select(*docs.columns)
 
 
 def _with_shared_values(nodes: DataFrame) -> DataFrame:

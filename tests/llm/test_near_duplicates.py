@@ -6,7 +6,7 @@ import re
 import pytest
 
 from telemetron.llm.components import connected_components
-from telemetron.llm.near_duplicates import group_near_duplicates
+from telemetron.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -115,3 +115,11 @@ def test_components(spark):
     root = roots(500, links)
     linked = {i for a, b in links if a != b for i in (a, b)}
     assert {r["node"]: r["component"] for r in found} == {i: root[i] for i in linked} and len(found) == len(linked)
+
+
+def test_copies_are_dropped_without_a_broadcast(spark):
+    """Texts made up for the test: the second is a copy of the first, and a key comes back with another text."""
+    texts = [(1, "a b c d e f g h"), (2, "a b c d e f g h"), (2, "i j k l m n o p"), (None, "a b c d e f g h")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = drop_near_duplicates(docs, max_broadcast=0).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, texts[3][1]), texts[0], texts[2]]
