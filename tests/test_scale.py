@@ -3,7 +3,12 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from telemetron.operators.batches import event_bulk_batches
 from telemetron.operators.updates import counted_updates
+from telemetron.sinks.bulk import store_bodies
 
 
 def test_updates_are_not_sorted_before_they_are_shuffled(spark):
@@ -15,3 +20,29 @@ def test_updates_are_not_sorted_before_they_are_shuffled(spark):
     plan = counted._jdf.queryExecution().sparkPlan().toString()
     below = plan[plan.index("REPARTITION_BY_COL"):]
     assert "Aggregate" not in below
+
+
+def test_stored_bodies_are_read_a_few_at_a_time(spark):
+    """Bodies of random digits, made up for the test, so that compression does not hide their size."""
+    bodies = spark.range(40).repartition(1).select(
+        F.col("id").cast("string").alias("batch_id"),
+        F.expr("array_join(transform(sequence(1, 8000), x -> sha2(concat(id, '-', x), 256)), '')").alias("body"))
+    path = os.path.join(tempfile.mkdtemp(prefix="scale-test-"), "bodies")
+    assert store_bodies(bodies, path).where("length(body) = 512000").count() == 40
+    file, = (os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet"))
+    meta = pq.ParquetFile(file).metadata
+    assert max(meta.row_group(i).num_rows for i in range(meta.num_row_groups)) <= 20
+
+
+def test_batches_of_any_length_hold_their_own_lines(spark):
+    """Made-up documents: full batches, one that age closes, positions with gaps and an unknown application."""
+    rows = [(app, 3 * i + 1, i if i < 1500 else i + 90, "taskEnd") for app in ("a", None) for i in range(2600)]
+    docs = spark.createDataFrame(rows, "applicationId string, seq long, at long, name string").selectExpr(
+        "applicationId", "seq", "timestamp_millis(at * 20) as timestamp", "name", "'{}' as action",
+        "cast(seq as string) as document")
+    found = event_bulk_batches(docs, max_age_seconds=25).collect()
+    lines = [[int(line) for line in r["body"].splitlines()[1::2]] for r in found]
+    assert [len(own) for own in lines] == [r["docs"] for r in found] and len({r["batch_id"] for r in found}) == len(found)
+    assert all(own == list(range(own[0], own[-1] + 1, 3)) for own in lines)
+    assert sorted(seq for own in lines for seq in own) == sorted(r[1] for r in rows)
+    assert sorted(map(len, lines)) == [600, 600, 1000, 1000, 1000, 1000]
