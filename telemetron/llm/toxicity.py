@@ -16,11 +16,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetron.llm.bloom import bloom_filter, may_contain
 from telemetron.llm.scan import scan_texts
 from telemetron.llm.words import LETTERS_FOLDED, hash_words, mix
 from telemetron.session import ensure_python_workers_import
@@ -381,6 +383,19 @@ def _outputs(texts: DataFrame, model: TextClassifier) -> pa.Table:
     return counts
 
 
+def _perhaps_labelled(docs: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """``docs`` without most rows whose keys are not in ``known``, so that few needless texts are shuffled."""
+    kind = known.schema[key].dataType
+    place = F.xxhash64(F.col(key).try_cast(kind))
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom_filter(known.select(place.alias("place"))))
+
+    @F.pandas_udf("boolean")
+    def found(places: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(wanted.value, places.to_numpy().astype(np.int64).view(np.uint64)))
+
+    return docs.where(found(place))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic", language: str = "lang", buckets: int = 1 << 18, dimensions: int = 8,
                    filters: int = 6, min_texts: int = 3, shrink: float = 5.0, epochs: int = 4, rate: float = 0.05,
@@ -395,8 +410,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
              .groupBy(key).agg(F.max(label).cast("int").alias("__toxic")))
     shards = max(1, round(known.count() * 0.75 / SHARD_TEXTS))
     place = F.xxhash64(key, F.lit(seed))
-    texts = (docs.select(key, docs[text].alias("__text"), F.coalesce(docs[language], F.lit("")).alias("__language"))
-             .join(known, key)
+    texts = (_perhaps_labelled(docs.select(key, docs[text].alias("__text"),
+                                           F.coalesce(docs[language], F.lit("")).alias("__language")), known, key)
+             .join(known.hint("merge"), key)
              .select("__text", "__language", "__toxic", place.alias("__place"), (F.pmod(place, F.lit(4)) == 0).alias("__held"),
                      F.pmod(F.xxhash64(F.lit(seed), key), F.lit(shards)).cast("int").alias("__shard"))
              .repartitionById(shards, F.col("__shard")).sortWithinPartitions("__shard", "__place", "__text")
